@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.operators import reports
-from opinio.session import use_utc
-from opinio.sources.tables import load
+from opinio import schemas
+from opinio.operators import merge, quality, reports
+from opinio.plans import audit
+from opinio.plans.store import ReviewStore
+from opinio.session import new_work_dir, use_utc
+from opinio.sources.tables import load, read_reviews, write_reviews
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +83,103 @@ def filter_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.filter_counts(reports.review_details(_reviews(spark, tables_dir), sort=False))
+
+
+# ---------------------------------------------------------------- quality
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(_reviews(spark, tables_dir))
+
+
+def post_repair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.post_repair_report(_reviews(spark, tables_dir))
+
+
+def duplicate_review_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_review_groups(_reviews(spark, tables_dir))
+
+
+def label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.label_audit(_reviews(spark, tables_dir))
+
+
+def clamp_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clamp_ratings(_reviews(spark, tables_dir))
+
+
+def null_old_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_old_dates(_reviews(spark, tables_dir))
+
+
+def reconcile_has_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reconcile_has_text(_reviews(spark, tables_dir))
+
+
+def drop_empty_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.drop_empty_rows(_reviews(spark, tables_dir))
+
+
+def repair_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair and store the table in a new location; return the stored rows."""
+    return audit.store_repaired(_reviews(spark, tables_dir), new_work_dir(spark, "repair") + "/reviews")
+
+
+def audit_and_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report before, store the repaired table, return the report after."""
+    return audit.audit_and_repair(_reviews(spark, tables_dir), new_work_dir(spark, "audit")).after
+
+
+def repair_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair until settled; the pass count is logged with the stored passes."""
+    work = new_work_dir(spark, "fixpoint")
+    table, passes = audit.repair_fixpoint(_reviews(spark, tables_dir), work)
+    spark.createDataFrame([(passes,)], "passes int").write.parquet(f"{work}/passes")
+    return table
+
+
+# ---------------------------------------------------------------- merges
+
+def stale_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge.stale_domains(_leads(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def domain_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge.domain_freshness(_leads(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def _append_inserts(spark: SparkSession, tables_dir: str, merger) -> DataFrame:
+    store = ReviewStore(spark, new_work_dir(spark, "reviews"), base=_reviews(spark, tables_dir))
+    inserted = merger(store.read(), load(spark, tables_dir, "review_staging"))
+    return store.read_part(store.append(inserted))
+
+
+def insert_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the insert-only merge's new rows to the store; return them."""
+    return _append_inserts(spark, tables_dir, merge.insert_new_reviews)
+
+
+def insert_new_reviews_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _append_inserts(spark, tables_dir, merge.insert_new_reviews_compat)
+
+
+def dedupe_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return merge.dedupe_labels(load(spark, tables_dir, "label_staging"))
+
+
+def _store_merged(spark: SparkSession, tables_dir: str, compat: bool) -> DataFrame:
+    merged = merge.merge_labels(
+        _reviews(spark, tables_dir), load(spark, tables_dir, "label_staging"), compat=compat
+    )
+    path = new_work_dir(spark, "labelled") + "/reviews"
+    write_reviews(merged, path)
+    return read_reviews(spark, path).select(*schemas.REVIEW_COLUMNS)
+
+
+def merge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge staged labels and store the updated table in a new location."""
+    return _store_merged(spark, tables_dir, compat=False)
+
+
+def merge_labels_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _store_merged(spark, tables_dir, compat=True)
