@@ -46,3 +46,12 @@ def has_content(c) -> Column:
 def empty_to_null(c) -> Column:
     """Turn exactly-empty strings into NULL, leaving everything else."""
     return F.nullif(_col(c), F.lit(""))
+
+
+# DuckDB form of strip_ws for reference SQL: trim with the same code points.
+WHITESPACE_SQL = "||".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+
+def strip_sql(col: str) -> str:
+    """DuckDB expression stripping the same white space as ``strip_ws``."""
+    return f"trim({col}, {WHITESPACE_SQL})"

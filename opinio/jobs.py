@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opinio import schemas
-from opinio.operators import merge, quality, reports
+from opinio.operators import merge, quality, reports, validation
 from opinio.plans import audit
 from opinio.plans.store import ReviewStore
 from opinio.session import new_work_dir, use_utc
+from opinio.sources import pages
 from opinio.sources.tables import load, read_reviews, write_reviews
 
 
@@ -183,3 +184,55 @@ def merge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_labels_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_merged(spark, tables_dir, compat=True)
+
+
+# ---------------------------------------------------------------- pages
+
+def _raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return load(spark, tables_dir, "raw_pages")
+
+
+def _page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.explode_page_reviews(pages.trim_page_sequence(_raw_pages(spark, tables_dir)))
+
+
+def extract_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_payload(_raw_pages(spark, tables_dir))
+
+
+def trim_page_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.trim_page_sequence(_raw_pages(spark, tables_dir))
+
+
+def explode_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _page_reviews(spark, tables_dir).drop("fetched_at", "review_json")
+
+
+def clean_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.clean_review_text(_page_reviews(spark, tables_dir))
+
+
+def parse_publish_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.parse_publish_dates(_page_reviews(spark, tables_dir))
+
+
+def validate_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_page_reviews(_page_reviews(spark, tables_dir))
+
+
+def rejected_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine rejected page reviews to a stored table and return it."""
+    path = new_work_dir(spark, "quarantine") + "/rejected_page_reviews"
+    validation.rejected_page_reviews(_page_reviews(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def normalize_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.normalize_page_reviews(_page_reviews(spark, tables_dir))
+
+
+def ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw_pages(spark, tables_dir)
+    kept = pages.trim_page_sequence(raw)
+    return validation.ingest_stats(kept, pages.explode_page_reviews(kept), raw)

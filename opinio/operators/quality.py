@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from opinio import schemas
 from opinio.functions import has_content
+from opinio.functions.text import strip_sql
 
 AS_OF = "2026-07-01 00:00:00"
 DATE_FLOOR = "2010-01-01 00:00:00"
@@ -107,18 +108,6 @@ def post_repair_report(reviews: DataFrame, as_of: str = AS_OF) -> DataFrame:
     )
 
 
-def _blank_sql(col: str) -> str:
-    # DuckDB's trim with an explicit set: the same code points as strip_ws.
-    return f"trim({col}, {_WS_SQL})"
-
-
-_WS_SQL = (
-    "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)"
-    "||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)"
-    "||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)"
-    "||chr(8239)||chr(8287)||chr(12288)"
-)
-
 POST_REPAIR_REPORT_SQL = f"""
 SELECT count(*) AS total_rows,
        count(*) FILTER (WHERE star_rating IS NULL) AS null_ratings,
@@ -127,7 +116,7 @@ SELECT count(*) AS total_rows,
        count(*) FILTER (WHERE date_published > TIMESTAMPTZ '2026-07-01 00:00:00+00') AS future_dates,
        count(*) FILTER (WHERE date_published < TIMESTAMPTZ '2010-01-01 00:00:00+00') AS past_dates,
        count(*) FILTER (WHERE has_text IS NOT NULL
-                        AND has_text <> coalesce({_blank_sql('text')} <> '', false)) AS mismatch,
+                        AND has_text <> coalesce({strip_sql('text')} <> '', false)) AS mismatch,
        {_DOUBLE_CANDIDATES_SQL} AS double_candidates
 FROM reviews
 """
@@ -255,7 +244,7 @@ FROM reviews
 
 RECONCILE_HAS_TEXT_SQL = f"""
 SELECT * REPLACE (CASE WHEN has_text IS NOT NULL
-                       THEN coalesce({_blank_sql('text')} <> '', false) END AS has_text)
+                       THEN coalesce({strip_sql('text')} <> '', false) END AS has_text)
 FROM reviews
 """
 
@@ -271,7 +260,7 @@ WITH r AS (
     CASE WHEN star_rating < 1 THEN 1 WHEN star_rating > 5 THEN 5 ELSE star_rating END AS star_rating,
     CASE WHEN date_published < TIMESTAMPTZ '2010-01-01 00:00:00+00' THEN NULL
          ELSE date_published END AS date_published,
-    CASE WHEN has_text IS NOT NULL THEN coalesce({_blank_sql('text')} <> '', false) END AS has_text)
+    CASE WHEN has_text IS NOT NULL THEN coalesce({strip_sql('text')} <> '', false) END AS has_text)
   FROM reviews
 )
 SELECT * FROM r
