@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opinio import schemas
-from opinio.operators import merge, quality, reports, validation
-from opinio.plans import audit
+from opinio.operators import enrich, language, merge, quality, reports, validation
+from opinio.plans import audit, enrichment
 from opinio.plans.store import ReviewStore
 from opinio.session import new_work_dir, use_utc
 from opinio.sources import pages
@@ -236,3 +236,98 @@ def ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw_pages(spark, tables_dir)
     kept = pages.trim_page_sequence(raw)
     return validation.ingest_stats(kept, pages.explode_page_reviews(kept), raw)
+
+
+# ---------------------------------------------------------------- language
+
+def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on all samples and store the profile table, cutting its lineage."""
+    path = new_work_dir(spark, "language") + "/profiles"
+    language.fit_language_profiles(load(spark, tables_dir, "language_samples")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fit_language_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _profiles(spark, tables_dir)
+
+
+def detect_review_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    normal = validation.normalize_page_reviews(_page_reviews(spark, tables_dir))
+    out = language.detect_language(normal, _profiles(spark, tables_dir), validation.PAGE_KEY)
+    return out.select(*validation.PAGE_KEY, "language")
+
+
+def language_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return language.holdout_accuracy(load(spark, tables_dir, "language_samples"))
+
+
+# ---------------------------------------------------------------- enrichment
+
+def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return load(spark, tables_dir, "enrich_batches")
+
+
+def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "model_replies")
+
+
+def pending_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.pending_reviews(_reviews(spark, tables_dir))
+
+
+def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.assign_batches(enrich.pending_reviews(_reviews(spark, tables_dir), sort=False))
+
+
+def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.render_prompts(_batches(spark, tables_dir))
+
+
+def run_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label the stored batches with the rule-based model; store the replies."""
+    prompts = enrich.render_prompts(_batches(spark, tables_dir))
+    return enrichment.call_model(prompts, enrich.rule_based_model, new_work_dir(spark, "model"))
+
+
+def parse_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return enrich.parse_replies(_replies(spark, tables_dir))
+
+
+def align_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.align_labels(_batches(spark, tables_dir), _replies(spark, tables_dir))
+
+
+def failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.failed_batches(_batches(spark, tables_dir), _replies(spark, tables_dir))
+
+
+def enrichment_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store batch membership and prompts of all pending reviews; return prompts."""
+    return enrichment.prepare(_reviews(spark, tables_dir), new_work_dir(spark, "prepare")).prompts
+
+
+def enrichment_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrichment.apply(
+        _reviews(spark, tables_dir), _batches(spark, tables_dir), _replies(spark, tables_dir),
+        new_work_dir(spark, "apply"),
+    )
+
+
+def enrichment_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrichment.resume(
+        _reviews(spark, tables_dir), _batches(spark, tables_dir), _replies(spark, tables_dir)
+    )
+
+
+def enrichment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every pending review with the rule-based model, end to end."""
+    return enrichment.run(_reviews(spark, tables_dir), enrich.rule_based_model, new_work_dir(spark, "run"))
+
+
+def enrichment_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, _ = enrichment.until_settled(
+        _reviews(spark, tables_dir), enrich.rule_based_model, new_work_dir(spark, "settle")
+    )
+    return table

@@ -16,17 +16,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-# The opening tag that holds the page data, and the element's body.
-PAYLOAD_PATTERN = r'(?s)<script id="__NEXT_DATA__"[^>]*>(.*?)</script>'
+# The start of the opening tag of the element that holds the page data.
+OPENING_TAG = '<script id="__NEXT_DATA__"'
 # A JSON object with no keys; JSON white space is space, tab, CR and LF.
 EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$"
 
 PAGE_SCHEMA = "struct<props:struct<pageProps:struct<reviews:array<string>>>>"
 
 
+def payload_text(html) -> F.Column:
+    """Body of the first ``__NEXT_DATA__`` script element, '' when absent.
+
+    Plain substring search (``locate``) rather than a lazy regular
+    expression: it scans each page once and is several times faster on
+    large pages.
+    """
+    h = F.col(html) if isinstance(html, str) else html
+    tag = F.call_function("locate", F.lit(OPENING_TAG), h)
+    start = F.call_function("locate", F.lit(">"), h, tag) + 1
+    end = F.call_function("locate", F.lit("</script>"), h, start)
+    body = F.call_function("substring", h, start, end - start)
+    return F.when((tag > 0) & (start > 1) & (end > 0), body).otherwise(F.lit(""))
+
+
 def extract_payload(raw_pages: DataFrame) -> DataFrame:
     """Add ``payload``: the page-data JSON text, NULL for 404 or no element."""
-    body = F.nullif(F.regexp_extract(F.col("html"), PAYLOAD_PATTERN, 1), F.lit(""))
+    body = F.nullif(payload_text("html"), F.lit(""))
     return raw_pages.select(
         "crawl_id", "domain", "page_number", "status_code", "fetched_at",
         F.when(F.col("status_code") != 404, body).alias("payload"),
