@@ -15,7 +15,7 @@ from opinio.operators import enrich, language, merge, quality, reports, validati
 from opinio.plans import audit, enrichment
 from opinio.plans.store import ReviewStore
 from opinio.session import new_work_dir, use_utc
-from opinio.sources import pages
+from opinio.sources import leads as leads_source, pages
 from opinio.sources.tables import load, read_reviews, write_reviews
 
 
@@ -331,3 +331,29 @@ def enrichment_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
         _reviews(spark, tables_dir), enrich.rule_based_model, new_work_dir(spark, "settle")
     )
     return table
+
+
+# ---------------------------------------------------------------- leads
+
+def parse_lead_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return leads_source.parse_lead_files(load(spark, tables_dir, "lead_files"))
+
+
+def lead_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every accepted lead file to a stored copy of the leads table.
+
+    Rejected files and their reasons are stored beside the appended rows.
+    Fails when no uploaded file holds data.
+    """
+    work = new_work_dir(spark, "leads")
+    rows, rejected = leads_source.accepted_leads(load(spark, tables_dir, "lead_files"))
+    rejected.write.parquet(f"{work}/rejected_files")
+    rows.write.parquet(f"{work}/appended")
+    appended = spark.read.parquet(f"{work}/appended")
+    if appended.isEmpty():
+        raise ValueError("no uploaded lead file holds data")
+    return leads_source.append_leads(_leads(spark, tables_dir), appended)
+
+
+def append_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lead_upload(spark, tables_dir)
