@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opinio import schemas
-from opinio.operators import enrich, language, merge, quality, reports, validation
-from opinio.plans import audit, enrichment
+from opinio.operators import approx, enrich, language, merge, quality, reports, validation
+from opinio.plans import audit, enrichment, ingest
 from opinio.plans.store import ReviewStore
 from opinio.session import new_work_dir, use_utc
-from opinio.sources import leads as leads_source, pages
+from opinio.sources import leads as leads_source, pages, tables
 from opinio.sources.tables import load, read_reviews, write_reviews
 
 
@@ -357,3 +357,101 @@ def lead_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lead_upload(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- ingest
+
+def _ingest_inputs(spark: SparkSession, tables_dir: str):
+    work = new_work_dir(spark, "ingest")
+    store = ReviewStore(spark, f"{work}/reviews", base=_reviews(spark, tables_dir))
+    return work, store, _raw_pages(spark, tables_dir), _profiles(spark, tables_dir)
+
+
+def review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest fetched pages into a store over the reviews table; return inserted rows."""
+    work, store, raw, profiles = _ingest_inputs(spark, tables_dir)
+    return ingest.ingest(raw, profiles, store, work).inserted
+
+
+def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest with a run stopped before its commit, then resumed and repeated.
+
+    The stopped run's files stay invisible; the resumed run inserts every
+    new key once; a further run must insert nothing.  Returns the final table.
+    """
+    work, store, raw, profiles = _ingest_inputs(spark, tables_dir)
+    ingest.ingest(raw, profiles, store, f"{work}/attempt_1", commit=False)
+    ingest.ingest(raw, profiles, store, f"{work}/attempt_2")
+    again = ingest.ingest(raw, profiles, store, f"{work}/attempt_3").inserted
+    if not again.isEmpty():
+        raise RuntimeError("a repeated ingest inserted rows")
+    return store.read()
+
+
+def pages_to_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest fetched pages, then report the merchant overview of the updated table."""
+    work, store, raw, profiles = _ingest_inputs(spark, tables_dir)
+    ingest.ingest(raw, profiles, store, work)
+    return reports.merchant_overview(store.read(), _leads(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_reviewers(_reviews(spark, tables_dir))
+
+
+def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_text_length_quantiles(_reviews(spark, tables_dir))
+
+
+def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_domains(_reviews(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- tables
+
+def table_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the namespace and tables, load the stored rows, and re-run setup.
+
+    The second setup must change neither schemas nor rows.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "setup")
+    database = "opinio_" + work.rsplit("-", 1)[-1][:12]
+    tables.create_tables(spark, database, f"{work}/warehouse")
+    _leads(spark, tables_dir).select(*schemas.LEAD_COLUMNS).write.insertInto(f"`{database}`.`leads`")
+    tables.as_reviews(_reviews(spark, tables_dir)).write.insertInto(f"`{database}`.`reviews`")
+    before = {t: spark.table(f"`{database}`.`{t}`").count() for t in ("leads", "reviews")}
+    described = tables.create_tables(spark, database, f"{work}/warehouse")
+    after = {t: spark.table(f"`{database}`.`{t}`").count() for t in ("leads", "reviews")}
+    if before != after:
+        raise RuntimeError("table setup changed stored rows")
+    return described
+
+
+def write_reviews_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store reviews partitioned by month and read the stored table back."""
+    path = new_work_dir(spark, "partitioned") + "/reviews"
+    tables.write_reviews(_reviews(spark, tables_dir), path)
+    return tables.read_reviews(spark, path)
+
+
+def add_label_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return tables.add_label_columns(load(spark, tables_dir, "review_staging"))
+
+
+def conform_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep rows with every required field; quarantine the rest with their gaps."""
+    good, bad = tables.conform(_reviews(spark, tables_dir))
+    bad.write.parquet(new_work_dir(spark, "conform") + "/quarantine")
+    return good
+
+
+def export_reviews_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write reviews as JSON lines and return the JSON text of each row."""
+    reviews = tables.as_reviews(_reviews(spark, tables_dir))
+    path = new_work_dir(spark, "export") + "/reviews_json"
+    tables.write_json_lines(reviews, path)
+    return tables.export_json(reviews)

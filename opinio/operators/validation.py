@@ -136,7 +136,7 @@ def _date_sql(col: str) -> str:
     )
 
 
-def _clean_sql(col: str) -> str:
+def clean_sql(col: str) -> str:
     return f"nullif({strip_sql(col)}, '')"
 
 
@@ -155,8 +155,8 @@ judged AS (
 )"""
 
 CLEAN_REVIEW_TEXT_SQL = (
-    "WITH " + PAGE_REVIEWS_CTE + f"\nSELECT crawl_id, page_number, position, {_clean_sql('title')} AS title, "
-    f"{_clean_sql('text')} AS text, {_clean_sql('display_name')} AS reviewer_name FROM page_reviews"
+    "WITH " + PAGE_REVIEWS_CTE + f"\nSELECT crawl_id, page_number, position, {clean_sql('title')} AS title, "
+    f"{clean_sql('text')} AS text, {clean_sql('display_name')} AS reviewer_name FROM page_reviews"
 )
 
 PARSE_PUBLISH_DATES_SQL = (
@@ -176,10 +176,10 @@ REJECTED_PAGE_REVIEWS_SQL = (
 
 NORMALIZE_PAGE_REVIEWS_SQL = (
     "WITH " + JUDGED_CTE + f"""
-SELECT crawl_id, page_number, position, domain, {_clean_sql('title')} AS title,
-       {_clean_sql('text')} AS text, star_rating, date_published,
-       {_clean_sql('display_name')} AS reviewer_name, has_reply AS company_replied,
-       {_clean_sql('text')} IS NOT NULL AS has_text, fetched_at AS scraped_at
+SELECT crawl_id, page_number, position, domain, {clean_sql('title')} AS title,
+       {clean_sql('text')} AS text, star_rating, date_published,
+       {clean_sql('display_name')} AS reviewer_name, has_reply AS company_replied,
+       {clean_sql('text')} IS NOT NULL AS has_text, fetched_at AS scraped_at
 FROM verdicts WHERE reject_reason IS NULL"""
 )
 

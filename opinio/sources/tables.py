@@ -134,7 +134,7 @@ def create_tables(spark: SparkSession, database: str, location: str) -> DataFram
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet"
         )
-    present = {c.name for c in spark.catalog.listColumns("reviews", database)}
+    present = {c.name for c in spark.catalog.listColumns(f"{database}.reviews")}
     absent = [c for c in schemas.LABEL_COLUMNS if c not in present]
     if absent:
         cols = ", ".join(f"`{c}` string" for c in absent)
@@ -148,9 +148,48 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     rows = []
     for name, schema in declared.items():
         required = {f.name for f in schema.fields if not f.nullable}
-        for pos, col in enumerate(spark.catalog.listColumns(name, database), start=1):
+        for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{name}"), start=1):
             rows.append((name, col.name, col.dataType, pos, col.name in required))
     return spark.createDataFrame(
         rows,
         "table_name string, column_name string, data_type string, position int, required boolean",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ADD_LABEL_COLUMNS_SQL = """
+SELECT *, CAST(NULL AS VARCHAR) AS sentiment, CAST(NULL AS VARCHAR) AS category,
+       CAST(NULL AS VARCHAR) AS pain_point, CAST(NULL AS VARCHAR) AS insight
+FROM review_staging
+"""
+
+CONFORM_STAGING_SQL = """
+SELECT domain, title, text, star_rating, date_published, reviewer_name, company_replied,
+       language, has_text, scraped_at
+FROM reviews
+WHERE domain IS NOT NULL AND star_rating IS NOT NULL AND date_published IS NOT NULL
+  AND company_replied IS NOT NULL AND has_text IS NOT NULL AND scraped_at IS NOT NULL
+"""
+
+WRITE_REVIEWS_PARTITIONED_SQL = """
+SELECT *, strftime(date_published AT TIME ZONE 'UTC', '%Y-%m') AS published_month FROM reviews
+"""
+
+
+def _declared_rows() -> str:
+    rows = []
+    for name, schema in (("leads", schemas.LEADS), ("reviews", schemas.REVIEWS)):
+        for pos, f in enumerate(schema.fields, start=1):
+            rows.append(
+                f"('{name}', '{f.name}', '{f.dataType.simpleString()}', {pos}, {str(not f.nullable).lower()})"
+            )
+    return ",\n  ".join(rows)
+
+
+TABLE_SETUP_SQL = f"""
+SELECT table_name, column_name, data_type, CAST(position AS INTEGER) AS position, required
+FROM (VALUES
+  {_declared_rows()}
+) AS t(table_name, column_name, data_type, position, required)
+"""
