@@ -17,6 +17,7 @@ from opinio.plans.store import ReviewStore
 from opinio.session import new_work_dir, use_utc
 from opinio.sources import leads as leads_source, pages, tables
 from opinio.sources.tables import load, read_reviews, write_reviews
+from opinio.streaming import incremental, runtime
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,3 +456,43 @@ def export_reviews_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "export") + "/reviews_json"
     tables.write_json_lines(reviews, path)
     return tables.export_json(reviews)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
+    return runtime.table_stream(spark, tables_dir, name, load(spark, tables_dir, name).schema)
+
+
+def stream_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.monthly_trend(_stream(spark, tables_dir, "reviews"), new_work_dir(spark, "trend"))
+
+
+def stream_ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.ingest_stats(_stream(spark, tables_dir, "raw_pages"), new_work_dir(spark, "stats"))
+
+
+def stream_staging_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "staging")
+    store = ReviewStore(spark, f"{work}/reviews", base=_reviews(spark, tables_dir))
+    return incremental.staging_insert(_stream(spark, tables_dir, "review_staging"), store, work)
+
+
+def stream_reply_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge streamed replies and store the updated reviews table."""
+    work = new_work_dir(spark, "replies")
+    merged = incremental.reply_merge(
+        _stream(spark, tables_dir, "model_replies"), _batches(spark, tables_dir),
+        _reviews(spark, tables_dir), work,
+    )
+    write_reviews(merged, f"{work}/reviews_out")
+    return read_reviews(spark, f"{work}/reviews_out").select(*schemas.REVIEW_COLUMNS)
+
+
+def stream_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "page_stream")
+    store = ReviewStore(spark, f"{work}/reviews", base=_reviews(spark, tables_dir))
+    return incremental.page_ingest(
+        _stream(spark, tables_dir, "raw_pages"), _profiles(spark, tables_dir), store, work
+    )

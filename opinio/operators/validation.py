@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from opinio.functions import clean_text, parse_iso_timestamp
 from opinio.functions.text import strip_sql
-from opinio.sources.pages import PAGE_REVIEWS_CTE
+from opinio.sources.pages import PAGE_REVIEWS_CTE, review_fields
 
 INTEGER_JSON = r"^-?[0-9]+$"
 PAGE_KEY = ["crawl_id", "page_number", "position"]
@@ -35,15 +35,26 @@ def parse_publish_dates(page_reviews: DataFrame) -> DataFrame:
     )
 
 
-def _star_rating():
-    r = F.col("rating_json")
+def star_rating(rating_json="rating_json"):
+    """The rating when it is a JSON integer from 1 to 5, else NULL."""
+    r = F.col(rating_json) if isinstance(rating_json, str) else rating_json
     value = r.try_cast("long")
     return F.when(r.rlike(INTEGER_JSON) & value.between(1, 5), value)
 
 
+def review_accepted(review_json) -> F.Column:
+    """Whether one embedded review (as JSON text) passes validation."""
+    fields = review_fields(review_json)
+    return F.coalesce(
+        star_rating(fields["rating_json"]).isNotNull()
+        & parse_iso_timestamp(fields["published"]).isNotNull(),
+        F.lit(False),
+    )
+
+
 def with_validation(page_reviews: DataFrame) -> DataFrame:
     """Add star_rating, date_published, accepted and reject_reason."""
-    rating = _star_rating()
+    rating = star_rating()
     date = parse_iso_timestamp("published")
     reason = F.when(rating.isNull(), F.lit("rating")).when(date.isNull(), F.lit("date"))
     return page_reviews.withColumns({

@@ -97,38 +97,49 @@ def trim_page_sequence(raw_pages: DataFrame) -> DataFrame:
     )
 
 
-def explode_page_reviews(pages: DataFrame) -> DataFrame:
-    """One row per element of ``props.pageProps.reviews`` of each kept page.
+def page_review_texts(payload) -> F.Column:
+    """The raw JSON texts of the review array of a payload, NULL when absent."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    return F.from_json(p, PAGE_SCHEMA)["props"]["pageProps"]["reviews"]
+
+
+def review_fields(review_json) -> dict[str, F.Column]:
+    """Raw fields of one embedded review, from its JSON text.
 
-    The array is read as raw element texts, and each element is parsed once
-    as a VARIANT, which keeps JSON types: ``rating_json`` is the element's
-    rating in JSON form, so ``5``, ``"5"``, ``5.0`` and ``true`` stay
-    distinguishable for validation.
+    The element is parsed once as a VARIANT, which keeps JSON types:
+    ``rating_json`` is the rating in JSON form, so ``5``, ``"5"``, ``5.0``
+    and ``true`` stay distinguishable for validation.
     """
-    parsed = F.from_json(F.col("payload"), PAGE_SCHEMA)
-    elems = pages.select(
-        "crawl_id", "domain", "page_number", "fetched_at",
-        F.posexplode(parsed["props"]["pageProps"]["reviews"]).alias("_pos", "review_json"),
-    )
-    v = F.try_parse_json(F.col("review_json"))
+    e = F.col(review_json) if isinstance(review_json, str) else review_json
+    v = F.try_parse_json(e)
     rating = F.try_variant_get(v, "$.rating", "variant")
-    rating_type = F.schema_of_variant(rating)
-    raw_rating = F.get_json_object(F.col("review_json"), "$.rating")
     rating_json = (
         F.when(rating.isNull() | F.is_variant_null(rating), F.lit(None).cast("string"))
-        .when(rating_type == "STRING", F.to_json(rating))
-        .otherwise(raw_rating)
+        .when(F.schema_of_variant(rating) == "STRING", F.to_json(rating))
+        .otherwise(F.get_json_object(e, "$.rating"))
     )
     reply = F.try_variant_get(v, "$.reply", "variant")
+    return {
+        "rating_json": rating_json,
+        "title": F.try_variant_get(v, "$.title", "string"),
+        "text": F.try_variant_get(v, "$.text", "string"),
+        "published": F.try_variant_get(v, "$.dates.publishedDate", "string"),
+        "display_name": F.try_variant_get(v, "$.consumer.displayName", "string"),
+        "has_reply": reply.isNotNull() & ~F.is_variant_null(reply),
+    }
+
+
+def explode_page_reviews(pages: DataFrame) -> DataFrame:
+    """One row per element of ``props.pageProps.reviews`` of each kept page."""
+    elems = pages.select(
+        "crawl_id", "domain", "page_number", "fetched_at",
+        F.posexplode(page_review_texts("payload")).alias("_pos", "review_json"),
+    )
+    fields = review_fields("review_json")
     return elems.select(
         "crawl_id", "domain", "page_number",
         (F.col("_pos") + 1).cast("int").alias("position"),
-        rating_json.alias("rating_json"),
-        F.try_variant_get(v, "$.title", "string").alias("title"),
-        F.try_variant_get(v, "$.text", "string").alias("text"),
-        F.try_variant_get(v, "$.dates.publishedDate", "string").alias("published"),
-        F.try_variant_get(v, "$.consumer.displayName", "string").alias("display_name"),
-        (reply.isNotNull() & ~F.is_variant_null(reply)).alias("has_reply"),
+        *[c.alias(name) for name, c in fields.items()],
         "fetched_at",
         "review_json",
     )
