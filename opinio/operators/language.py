@@ -74,6 +74,9 @@ def detect_language(df: DataFrame, profiles: DataFrame, key_cols: list[str],
     row is ever dropped.
     """
     text = F.col(text_col)
+    # One shuffle by key: exploding, both aggregations and the join back all
+    # reuse this partitioning, and it spreads the feature work over tasks.
+    df = df.repartition(*key_cols)
     eligible = df.filter(text.isNotNull() & (F.length(text) > MIN_CHARS))
     feats = eligible.select(*key_cols, F.explode(text_features(text)).alias("feature"))
     scored = (

@@ -66,24 +66,25 @@ def crawl_cutoffs(pages: DataFrame) -> DataFrame:
     """Per crawl, the first page number that is not kept.
 
     That is the smaller of the first ending page and the first missing page
-    number; both come from the small (crawl_id, page_number, ends) columns.
+    number.  Both come from the narrow (crawl_id, page_number, ends) columns,
+    which are checkpointed once so the wide page rows are computed a single
+    time; the anti-join on the composite key spreads even one huge crawl
+    over many tasks.
     """
-    keys = pages.select("crawl_id", "page_number", "ends")
-    first_end = keys.filter("ends").groupBy("crawl_id").agg(F.min("page_number").alias("_end"))
+    keys = pages.select("crawl_id", "page_number", "ends").checkpoint(eager=True)
+    bounds = keys.groupBy("crawl_id").agg(
+        F.min("page_number").alias("_first"),
+        F.min(F.when(F.col("ends"), F.col("page_number"))).alias("_end"),
+    )
     present = keys.select("crawl_id", "page_number")
     successors = present.select("crawl_id", (F.col("page_number") + 1).alias("page_number"))
     gaps = successors.join(present, ["crawl_id", "page_number"], "left_anti")
     first_gap = gaps.groupBy("crawl_id").agg(F.min("page_number").alias("_gap"))
-    has_first = present.groupBy("crawl_id").agg(F.min("page_number").alias("_first"))
-    return (
-        has_first.join(first_end, "crawl_id", "left")
-        .join(first_gap, "crawl_id", "left")
-        .select(
-            "crawl_id",
-            F.when(F.col("_first") != 1, F.lit(1))
-            .otherwise(F.least(F.col("_end"), F.col("_gap")))
-            .alias("cutoff"),
-        )
+    return bounds.join(first_gap, "crawl_id", "left").select(
+        "crawl_id",
+        F.when(F.col("_first") != 1, F.lit(1))
+        .otherwise(F.least(F.col("_end"), F.col("_gap")))
+        .alias("cutoff"),
     )
 
 
@@ -103,19 +104,25 @@ def page_review_texts(payload) -> F.Column:
     return F.from_json(p, PAGE_SCHEMA)["props"]["pageProps"]["reviews"]
 
 
-def review_fields(review_json) -> dict[str, F.Column]:
+REVIEW_FIELDS = ["rating_json", "title", "text", "published", "display_name", "has_reply"]
+
+
+def review_fields(review_json, parsed=None) -> dict[str, F.Column]:
     """Raw fields of one embedded review, from its JSON text.
 
-    The element is parsed once as a VARIANT, which keeps JSON types:
-    ``rating_json`` is the rating in JSON form, so ``5``, ``"5"``, ``5.0``
-    and ``true`` stay distinguishable for validation.
+    The element is read as a VARIANT (``parsed``, parsed here when not
+    given), which keeps JSON types: ``rating_json`` is the rating in JSON
+    form, so ``5``, ``"5"``, ``5.0`` and ``true`` stay distinguishable for
+    validation.
     """
     e = F.col(review_json) if isinstance(review_json, str) else review_json
-    v = F.try_parse_json(e)
+    v = F.try_parse_json(e) if parsed is None else parsed
     rating = F.try_variant_get(v, "$.rating", "variant")
+    kind = F.schema_of_variant(rating)
     rating_json = (
         F.when(rating.isNull() | F.is_variant_null(rating), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(rating) == "STRING", F.to_json(rating))
+        .when(kind.isin("STRING", "BIGINT", "BOOLEAN"), F.to_json(rating))
+        # Fractions keep their written form (5.0), which VARIANT normalises.
         .otherwise(F.get_json_object(e, "$.rating"))
     )
     reply = F.try_variant_get(v, "$.reply", "variant")
@@ -130,18 +137,26 @@ def review_fields(review_json) -> dict[str, F.Column]:
 
 
 def explode_page_reviews(pages: DataFrame) -> DataFrame:
-    """One row per element of ``props.pageProps.reviews`` of each kept page."""
+    """One row per element of ``props.pageProps.reviews`` of each kept page.
+
+    Each element is parsed into a VARIANT inside the generator (an array
+    ``transform`` ahead of ``posexplode``), so the parse happens once per
+    element even when later filters and projections read several fields.
+    """
     elems = pages.select(
         "crawl_id", "domain", "page_number", "fetched_at",
-        F.posexplode(page_review_texts("payload")).alias("_pos", "review_json"),
+        F.posexplode(F.transform(
+            page_review_texts("payload"),
+            lambda e: F.struct(e.alias("review_json"), F.try_parse_json(e).alias("v")),
+        )).alias("_pos", "_r"),
     )
-    fields = review_fields("review_json")
+    fields = review_fields(F.col("_r.review_json"), F.col("_r.v"))
     return elems.select(
         "crawl_id", "domain", "page_number",
         (F.col("_pos") + 1).cast("int").alias("position"),
-        *[c.alias(name) for name, c in fields.items()],
+        *[fields[name].alias(name) for name in REVIEW_FIELDS],
         "fetched_at",
-        "review_json",
+        F.col("_r.review_json").alias("review_json"),
     )
 
 
