@@ -20,7 +20,7 @@ language per text.  Texts are scored whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 MIN_CHARS = 20
 WEIGHT_SCALE = 1_000_000
@@ -50,12 +50,15 @@ def fit_language_profiles(samples: DataFrame, lang_col: str = "lang", text_col:
         .groupBy("lang", "feature")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    t_max = totals.agg(F.max("total").alias("t_max"))
+    # One row per language: its feature total and the largest total.  The
+    # window spans only these few rows, and the table is small enough to
+    # broadcast because it is bounded by the number of labels.
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).withColumn(
+        "t_max", F.max("total").over(Window.partitionBy())
+    )
     weight = F.log(F.col("n") * F.lit(2.0) * F.col("t_max") / F.col("total"))
     return (
-        counts.join(totals, "lang")
-        .crossJoin(F.broadcast(t_max))
+        counts.join(F.broadcast(totals), "lang")
         .select("lang", "feature", F.round(weight * F.lit(WEIGHT_SCALE)).cast("long").alias("weight"))
     )
 

@@ -1,32 +1,34 @@
 """Global row numbers over a sort order without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row to one task.
-Instead the rows are range-partitioned and sorted (``orderBy``), stored with
-``checkpoint()`` so their partitioning is fixed even if executors are lost,
-and numbered as (rows in earlier partitions) + (index within partition).
-The per-partition counts form a table with one row per partition, which is
-the only thing broadcast.
+Instead the rows are range-partitioned and sorted (``orderBy``) and, in the
+same pass, tagged with their partition and their index within it; the
+tagged rows are stored in the shared checkpoint folder, so the numbering is
+fixed even if executors are lost.  A row's number is then (rows in earlier
+partitions) + (index within its partition) + 1.  Only the per-partition
+counts, one row per partition, are broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from opinio.session import materialize
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Add ``name``: 1-based place of each row in the global ``order``."""
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    tagged = ordered.withColumns({
-        "_pid": F.spark_partition_id(),
-        "_mid": F.monotonically_increasing_id(),
-    })
+    pid = F.spark_partition_id()
+    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    tagged = materialize(
+        df.orderBy(*order).withColumns({"_pid": pid, "_local": local}), "numbering"
+    )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")
     )
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
         tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_off") + local + F.lit(1))
-        .drop("_pid", "_mid", "_off")
+        .withColumn(name, F.col("_off") + F.col("_local") + F.lit(1))
+        .drop("_pid", "_local", "_off")
     )

@@ -37,12 +37,13 @@ def incoming_reviews(raw_pages: DataFrame, profiles: DataFrame,
     so the page bodies are parsed a single time per run.
     """
     kept = pages.trim_page_sequence(raw_pages)
-    page_reviews = pages.explode_page_reviews(kept)
     if work_dir is not None:
         spark = raw_pages.sparkSession
-        kept.select("crawl_id", "domain", "page_number").write.parquet(f"{work_dir}/kept_pages")
-        page_reviews.write.parquet(f"{work_dir}/page_reviews")
+        kept.write.parquet(f"{work_dir}/kept_pages")
         kept = spark.read.parquet(f"{work_dir}/kept_pages")
+    page_reviews = pages.explode_page_reviews(kept)
+    if work_dir is not None:
+        page_reviews.write.parquet(f"{work_dir}/page_reviews")
         page_reviews = spark.read.parquet(f"{work_dir}/page_reviews")
     normal = validation.normalize_page_reviews(page_reviews)
     detected = language.detect_language(normal, profiles, validation.PAGE_KEY)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -45,3 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of a job."""
     return f"{checkpoint_root(spark)}/opinio/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared checkpoint folder, read it back.
+
+    This computes the plan a single time (unlike an eager RDD checkpoint,
+    which computes it once to count and again to save) and cuts its lineage,
+    so later readers and recomputations after executor loss start from the
+    stored table.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

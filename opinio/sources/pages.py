@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from opinio.session import materialize
+
 # The start of the opening tag of the element that holds the page data.
 OPENING_TAG = '<script id="__NEXT_DATA__"'
 # A JSON object with no keys; JSON white space is space, tab, CR and LF.
@@ -67,11 +69,11 @@ def crawl_cutoffs(pages: DataFrame) -> DataFrame:
 
     That is the smaller of the first ending page and the first missing page
     number.  Both come from the narrow (crawl_id, page_number, ends) columns,
-    which are checkpointed once so the wide page rows are computed a single
+    which are stored once so the wide page rows are computed a single
     time; the anti-join on the composite key spreads even one huge crawl
     over many tasks.
     """
-    keys = pages.select("crawl_id", "page_number", "ends").checkpoint(eager=True)
+    keys = materialize(pages.select("crawl_id", "page_number", "ends"), "crawl-keys")
     bounds = keys.groupBy("crawl_id").agg(
         F.min("page_number").alias("_first"),
         F.min(F.when(F.col("ends"), F.col("page_number"))).alias("_end"),
