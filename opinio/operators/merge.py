@@ -11,7 +11,7 @@ of the rows is still spread over many partitions by date and name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from opinio import schemas
 from opinio.sources.tables import add_label_columns
@@ -86,10 +86,20 @@ STALE_DOMAINS_SQL = (
 
 # ---------------------------------------------------------------- inserts
 
-def first_per_key(incoming: DataFrame, order: list[Column]) -> DataFrame:
-    """One row per review key (NULL names in one group), first by ``order``."""
-    w = Window.partitionBy(*schemas.REVIEW_KEY).orderBy(*order)
-    return incoming.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def first_per_key(rows: DataFrame, order: list[str], columns: list[str]) -> DataFrame:
+    """One row per review key (NULL names in one group), first by ``order``.
+
+    A grouped ``min`` over a struct that leads with the ordering columns
+    picks the first row.  Unlike a window over the key it aggregates
+    partially before the shuffle, so a key repeated across a large share of
+    the rows costs one row per task, not one task.  Ties on ``order`` fall
+    to the smallest remaining columns.
+    """
+    rest = [c for c in columns if c not in order]
+    best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_first")
+    return rows.groupBy(*[F.col(c).alias(f"_k_{c}") for c in schemas.REVIEW_KEY]).agg(best).select(
+        *[F.col(f"_first.{c}").alias(c) for c in columns]
+    )
 
 
 def insert_new_reviews(target: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def insert_new_reviews(target: DataFrame, incoming: DataFrame) -> DataFrame:
     inserted.  The output is the rows to append, with NULL labels; stored
     rows are never touched.
     """
-    firsts = first_per_key(incoming, [F.col("page_number"), F.col("position")])
+    firsts = first_per_key(incoming, ["page_number", "position"], schemas.REVIEW_CORE_COLUMNS)
     keys = target.select(*schemas.REVIEW_KEY)
     new = firsts.join(keys, key_match(firsts, keys), "left_anti")
     return add_label_columns(new.select(*schemas.REVIEW_CORE_COLUMNS)).select(
@@ -111,7 +121,10 @@ INSERT_NEW_REVIEWS_SQL = """
 WITH firsts AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY domain, date_published, reviewer_name
-                                 ORDER BY page_number, position) AS rn
+                                 ORDER BY page_number, position, title NULLS FIRST, text NULLS FIRST,
+                                          star_rating NULLS FIRST, company_replied NULLS FIRST,
+                                          language NULLS FIRST, has_text NULLS FIRST,
+                                          scraped_at NULLS FIRST) AS rn
     FROM review_staging) WHERE rn = 1
 )
 SELECT f.domain, f.title, f.text, f.star_rating, f.date_published, f.reviewer_name,
@@ -138,10 +151,10 @@ def insert_new_reviews_compat(target: DataFrame, incoming: DataFrame) -> DataFra
     )
     keyless = incoming.filter(~full_key)
     keyed = incoming.filter(full_key)
-    first_page = F.min("page_number").over(Window.partitionBy(*schemas.REVIEW_KEY))
-    earliest = keyed.withColumn("_first", first_page).filter(
-        F.col("page_number") == F.col("_first")
-    ).drop("_first")
+    # The earliest page of each key, by a partial aggregation, then every
+    # row of that key on that page by a semi-join.
+    first_pages = keyed.groupBy(*schemas.REVIEW_KEY).agg(F.min("page_number").alias("page_number"))
+    earliest = keyed.join(first_pages, schemas.REVIEW_KEY + ["page_number"], "left_semi")
     keys = target.select(*schemas.REVIEW_KEY)
     new = earliest.join(keys, key_match(earliest, keys, null_safe=False), "left_anti")
     out = new.unionByName(keyless)
@@ -215,9 +228,10 @@ FROM (
 def merge_labels(target: DataFrame, labels: DataFrame, compat: bool = False) -> DataFrame:
     """Update-only merge: unlabelled matching rows take all four labels together.
 
-    Labels are reduced to one row per key first, so the left join never
-    multiplies rows; a matched row with NULL sentiment takes the label row's
-    four values (NULLs included), every other row is returned unchanged.
+    Only rows whose sentiment is NULL can change, so only they are joined;
+    labelled rows pass through without a shuffle.  Labels are first reduced
+    to one row per key, so the left join never multiplies rows; a matched
+    row takes the label row's four values, NULLs included.
     """
     best = dedupe_labels(labels).select(
         *[F.col(c).alias(f"_l_{c}") for c in schemas.REVIEW_KEY + schemas.LABEL_COLUMNS],
@@ -230,15 +244,17 @@ def merge_labels(target: DataFrame, labels: DataFrame, compat: bool = False) ->
         cond = cond & (F.col("reviewer_name") == F.col("_l_reviewer_name"))
     else:
         cond = cond & F.col("reviewer_name").eqNullSafe(F.col("_l_reviewer_name"))
-    joined = target.join(best, cond, "left")
-    take = F.coalesce(F.col("_matched"), F.lit(False)) & F.col("sentiment").isNull()
+    done = target.filter(F.col("sentiment").isNotNull())
+    open_rows = target.filter(F.col("sentiment").isNull())
+    joined = open_rows.join(best, cond, "left")
+    take = F.coalesce(F.col("_matched"), F.lit(False))
     out = []
     for c in target.columns:
         if c in schemas.LABEL_COLUMNS:
             out.append(F.when(take, F.col(f"_l_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return done.unionByName(joined.select(*out))
 
 
 def _merge_labels_sql(name_match: str) -> str:

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from opinio import schemas
 from opinio.operators import language, validation
 from opinio.operators.reports import MERCHANT_OVERVIEW_SQL
 from opinio.operators.validation import JUDGED_CTE, clean_sql
-from opinio.operators.merge import key_match
+from opinio.operators.merge import first_per_key, key_match
 from opinio.plans.store import ReviewStore
 from opinio.sources import pages
 from opinio.sources.tables import add_label_columns
@@ -49,11 +49,10 @@ def incoming_reviews(raw_pages: DataFrame, profiles: DataFrame,
     detected = language.detect_language(normal, profiles, validation.PAGE_KEY)
     crawl_start = raw_pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("_crawl_start"))
     ranked = detected.join(crawl_start, "crawl_id")
-    first = Window.partitionBy(*schemas.REVIEW_KEY).orderBy(
-        "_crawl_start", "page_number", "position", "crawl_id"
+    candidates = first_per_key(
+        ranked, ["_crawl_start", "page_number", "position", "crawl_id"], schemas.REVIEW_CORE_COLUMNS
     )
-    candidates = ranked.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1")
-    rows = add_label_columns(candidates.select(*schemas.REVIEW_CORE_COLUMNS)).select(*schemas.REVIEW_COLUMNS)
+    rows = add_label_columns(candidates).select(*schemas.REVIEW_COLUMNS)
     rejected = validation.rejected_page_reviews(page_reviews)
     stats = validation.ingest_stats(kept, page_reviews, raw_pages)
     return rows, rejected, stats
@@ -113,7 +112,8 @@ normal AS (
 firsts AS (
   SELECT * FROM (
     SELECT n.*, row_number() OVER (PARTITION BY domain, date_published, reviewer_name
-                                   ORDER BY s.crawl_start, page_number, position, n.crawl_id) AS rn
+                                   ORDER BY s.crawl_start, page_number, position, n.crawl_id,
+                                            title NULLS FIRST, text NULLS FIRST) AS rn
     FROM normal n JOIN starts s ON s.crawl_id = n.crawl_id) WHERE rn = 1
 ), inserted AS (
   SELECT f.* FROM firsts f WHERE NOT EXISTS (
