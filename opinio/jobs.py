@@ -14,7 +14,7 @@ from opinio import schemas
 from opinio.operators import approx, enrich, language, merge, quality, reports, validation
 from opinio.plans import audit, enrichment, ingest
 from opinio.plans.store import ReviewStore
-from opinio.session import new_work_dir, use_utc
+from opinio.session import materialize, new_work_dir, use_utc
 from opinio.sources import leads as leads_source, pages, tables
 from opinio.sources.tables import load, read_reviews, write_reviews
 from opinio.streaming import incremental, runtime
@@ -219,7 +219,11 @@ def parse_publish_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.validate_page_reviews(_page_reviews(spark, tables_dir))
+    """Verdict per page review; rejected ones are quarantined with their JSON."""
+    path = new_work_dir(spark, "verdicts")
+    stored = materialize(_page_reviews(spark, tables_dir), "page-reviews")
+    validation.rejected_page_reviews(stored).write.parquet(f"{path}/rejected_page_reviews")
+    return validation.validate_page_reviews(stored)
 
 
 def rejected_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,7 +341,11 @@ def enrichment_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- leads
 
 def parse_lead_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leads_source.parse_lead_files(load(spark, tables_dir, "lead_files"))
+    """Parse every uploaded file; store per-file verdicts (empty uploads, bad integers)."""
+    files = load(spark, tables_dir, "lead_files")
+    parsed = leads_source.parse_lead_files(files)
+    leads_source.file_verdicts(files, parsed).write.parquet(new_work_dir(spark, "lead-verdicts"))
+    return parsed
 
 
 def lead_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,13 +355,14 @@ def lead_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     Fails when no uploaded file holds data.
     """
     work = new_work_dir(spark, "leads")
-    rows, rejected = leads_source.accepted_leads(load(spark, tables_dir, "lead_files"))
+    files = load(spark, tables_dir, "lead_files")
+    parsed = leads_source.parse_lead_files(files)
+    if parsed.isEmpty():
+        raise ValueError("no uploaded lead file holds data")
+    rows, rejected = leads_source.accepted_leads(files)
     rejected.write.parquet(f"{work}/rejected_files")
     rows.write.parquet(f"{work}/appended")
-    appended = spark.read.parquet(f"{work}/appended")
-    if appended.isEmpty():
-        raise ValueError("no uploaded lead file holds data")
-    return leads_source.append_leads(_leads(spark, tables_dir), appended)
+    return leads_source.append_leads(_leads(spark, tables_dir), spark.read.parquet(f"{work}/appended"))
 
 
 def append_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
