@@ -151,7 +151,8 @@ def domain_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _append_inserts(spark: SparkSession, tables_dir: str, merger) -> DataFrame:
     store = ReviewStore(spark, new_work_dir(spark, "reviews"), base=_reviews(spark, tables_dir))
-    inserted = merger(store.read(), load(spark, tables_dir, "review_staging"))
+    staging = load(spark, tables_dir, "review_staging")
+    inserted = merger(store.keys_near(staging), staging)
     return store.read_part(store.append(inserted))
 
 

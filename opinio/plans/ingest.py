@@ -64,6 +64,11 @@ def new_reviews(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(keys, key_match(candidates, keys), "left_anti")
 
 
+def unseen_reviews(candidates: DataFrame, store: ReviewStore) -> DataFrame:
+    """Candidates absent from the store, comparing only with stored keys of their months."""
+    return new_reviews(candidates, store.keys_near(candidates))
+
+
 @dataclass
 class IngestRun:
     inserted: DataFrame
@@ -81,7 +86,9 @@ def ingest(raw_pages: DataFrame, profiles: DataFrame, store: ReviewStore, work_d
     candidates, rejected, stats = incoming_reviews(raw_pages, profiles, work_dir)
     rejected.write.parquet(f"{work_dir}/rejected_page_reviews")
     stats.write.parquet(f"{work_dir}/ingest_stats")
-    inserted = new_reviews(candidates, store.read())
+    candidates.write.parquet(f"{work_dir}/candidates")
+    candidates = spark.read.parquet(f"{work_dir}/candidates")
+    inserted = unseen_reviews(candidates, store)
     if commit:
         part = store.append(inserted, "ingest")
     else:

@@ -71,6 +71,41 @@ class ReviewStore:
         write_reviews(rows, path)
         return path
 
+    def keys_near(self, incoming: DataFrame) -> DataFrame:
+        """Stored review keys that could match ``incoming``'s keys.
+
+        Keys only match on equal dates, so the stored side is cut to the
+        months of the incoming rows: appended parts by partition pruning on
+        ``published_month`` (whole folders are skipped), the base snapshot
+        by a date-range filter that Parquet row-group statistics can skip.
+        The month list is bounded by the calendar span of the incoming rows.
+        """
+        bounds = incoming.filter(F.col("date_published").isNotNull()).agg(
+            F.min("date_published").alias("lo"),
+            F.max("date_published").alias("hi"),
+            F.collect_set(F.date_format("date_published", "yyyy-MM")).alias("months"),
+        ).first()
+        empty = self.spark.createDataFrame([], schemas.REVIEWS).select(*schemas.REVIEW_KEY)
+        if bounds["lo"] is None:
+            return empty
+        frames = []
+        if self.base is not None:
+            frames.append(
+                self.base.filter(F.col("date_published").between(bounds["lo"], bounds["hi"]))
+                .select(*schemas.REVIEW_KEY)
+            )
+        parts = self.committed_parts()
+        if parts:
+            frames.append(
+                self.spark.read.schema(STORED_REVIEWS_SCHEMA).parquet(*parts)
+                .filter(F.col("published_month").isin(sorted(bounds["months"])))
+                .select(*schemas.REVIEW_KEY)
+            )
+        out = empty
+        for f in frames:
+            out = out.unionByName(f)
+        return out
+
     def read_part(self, path: str) -> DataFrame:
         return self.spark.read.schema(STORED_REVIEWS_SCHEMA).parquet(path).select(
             *schemas.REVIEW_COLUMNS

@@ -108,7 +108,7 @@ def staging_insert(stream: DataFrame, store: ReviewStore, work_dir: str) -> Data
     )
     drain(state, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
     firsts = latest_state(spark.read.parquet(f"{work_dir}/log"), schemas.REVIEW_KEY)
-    keys = store.read().select(*schemas.REVIEW_KEY)
+    keys = store.keys_near(firsts)
     new = firsts.join(keys, merge.key_match(firsts, keys), "left_anti")
     inserted = add_label_columns(new.select(*schemas.REVIEW_CORE_COLUMNS)).select(*schemas.REVIEW_COLUMNS)
     return store.read_part(store.append(inserted, "staged"))
