@@ -94,19 +94,22 @@ def ingest_stats(stream: DataFrame, work_dir: str) -> DataFrame:
     )
 
 
-def staging_insert(stream: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:
-    """Insert-only merge of streamed staged reviews into ``store``; return inserts.
+def drain_staging(stream: DataFrame, work_dir: str) -> None:
+    """Keep, per review key, the first streamed staged row by page and position.
 
-    The state holds, per review key, the first staged row by page and
-    position; once drained, keys already stored are dropped and the rest
-    are appended as one committed part.
+    Can be run again on the same ``work_dir`` after a stop or when new
+    files arrive: it resumes from the checkpoint.
     """
-    spark = stream.sparkSession
     row = F.struct("page_number", "position", *schemas.REVIEW_CORE_COLUMNS)
     state = stream.groupBy(*schemas.REVIEW_KEY).agg(F.min(row).alias("r")).select(
         *[F.col(f"r.{c}").alias(c) for c in schemas.REVIEW_CORE_COLUMNS]
     )
     drain(state, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
+
+
+def finish_staging(store: ReviewStore, work_dir: str) -> DataFrame:
+    """Append the drained first rows whose keys the store lacks; return them."""
+    spark = store.spark
     firsts = latest_state(spark.read.parquet(f"{work_dir}/log"), schemas.REVIEW_KEY)
     keys = store.keys_near(firsts)
     new = firsts.join(keys, merge.key_match(firsts, keys), "left_anti")
@@ -114,6 +117,17 @@ def staging_insert(stream: DataFrame, store: ReviewStore, work_dir: str) -> Data
     return store.read_part(store.append(inserted, "staged"))
 
 
+def staging_insert(stream: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:
+    """Insert-only merge of streamed staged reviews into ``store``; return inserts.
+
+    The state holds, per review key, the first staged row by page and
+    position; once drained, keys already stored are dropped and the rest
+    are appended as one committed part.
+    """
+    drain_staging(stream, work_dir)
+    return finish_staging(store, work_dir)
+
+
 def reply_merge(stream: DataFrame, batches: DataFrame, reviews: DataFrame, work_dir: str) -> DataFrame:
     """Apply streamed model replies to stored batches; return the merged reviews.
 
@@ -134,10 +148,19 @@ def reply_merge(stream: DataFrame, batches: DataFrame, reviews: DataFrame, work_
     return merge.merge_labels(reviews, aligned)
 
 
-def page_ingest(stream: DataFrame, profiles: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:
-    """Ingest streamed page rows into ``store`` once drained; return inserts."""
-    spark = stream.sparkSession
+def drain_pages(stream: DataFrame, work_dir: str) -> None:
+    """Log streamed page rows durably, resuming from the checkpoint on re-runs."""
     drain(stream, f"{work_dir}/log", f"{work_dir}/checkpoint", "append")
-    logged = spark.read.parquet(f"{work_dir}/log").drop("epoch")
+
+
+def finish_pages(profiles: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:
+    """Run the ingest over every logged page row; return the inserted reviews."""
+    logged = store.spark.read.parquet(f"{work_dir}/log").drop("epoch")
     return ingest.ingest(logged, profiles, store, f"{work_dir}/ingest").inserted
 
+
+def page_ingest(stream: DataFrame, profiles: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:
+    """Ingest streamed page rows into ``store`` once drained; return inserts."""
+    drain_pages(stream, work_dir)
+    return finish_pages(profiles, store, work_dir)
+

@@ -158,3 +158,36 @@ def test_enrichment_run_labels_every_good_batch(spark, tables_dir):
     assert enrich.pending_reviews(after, sort=False).count() == 0
     settled = jobs.enrichment_until_settled(spark, tables_dir)
     assert enrich.pending_reviews(settled, sort=False).count() == 0
+
+
+def test_streams_resume_from_checkpoint(spark, tables_dir):
+    """Drain part of the input, add the rest as new files, drain again, finish."""
+    staging = load(spark, tables_dir, "review_staging")
+    reviews = load(spark, tables_dir, "reviews")
+    folder = tempfile.mkdtemp(prefix="opinio-resume-")
+    shuffled = staging.orderBy(F.rand(3)).repartition(4)
+    first, second = shuffled.randomSplit([0.5, 0.5], seed=11)
+    first.write.parquet(f"{folder}/in/a")
+    work = new_work_dir(spark, "t-resume")
+    source = f"{folder}/in/*"
+    incremental.drain_staging(runtime.folder_stream(spark, source, staging.schema), work)
+    second.write.parquet(f"{folder}/in/b")
+    incremental.drain_staging(runtime.folder_stream(spark, source, staging.schema), work)
+    store = ReviewStore(spark, f"{work}/reviews", base=reviews)
+    got = incremental.finish_staging(store, work)
+    want = merge.insert_new_reviews(reviews, staging)
+    assert same_bag(rows_of(got), rows_of(want))
+    assert incremental.finish_staging(store, work).count() == 0
+
+
+def test_trend_stream_resumes_with_late_rows(spark, tables_dir):
+    reviews = load(spark, tables_dir, "reviews")
+    folder = tempfile.mkdtemp(prefix="opinio-trend-")
+    recent = reviews.filter("date_published >= '2024-01-01'")
+    late = reviews.filter("date_published < '2024-01-01' OR date_published IS NULL")
+    recent.write.parquet(f"{folder}/in/a")
+    work = new_work_dir(spark, "t-trend-resume")
+    incremental.monthly_trend(runtime.folder_stream(spark, f"{folder}/in/*", reviews.schema), work).count()
+    late.write.parquet(f"{folder}/in/b")
+    got = incremental.monthly_trend(runtime.folder_stream(spark, f"{folder}/in/*", reviews.schema), work)
+    assert same_bag(rows_of(got), rows_of(reports.monthly_trend(reviews)))
