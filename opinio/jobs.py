@@ -97,6 +97,10 @@ def post_repair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.post_repair_report(_reviews(spark, tables_dir))
 
 
+def merchant_data_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.merchant_data_health(_reviews(spark, tables_dir))
+
+
 def duplicate_review_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_review_groups(_reviews(spark, tables_dir))
 

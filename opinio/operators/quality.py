@@ -272,3 +272,52 @@ AUDIT_AND_REPAIR_SQL = (
     "WITH repaired AS (" + REPAIR_REVIEWS_SQL + ")\n"
     + POST_REPAIR_REPORT_SQL.replace("FROM reviews", "FROM repaired")
 )
+
+
+def merchant_data_health(reviews: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Per merchant: how much of its data is stale, unlabelled or faulty.
+
+    One row per non-NULL domain: total_rows; pending_labels (labelling
+    backlog: sentiment NULL with text present and not blank); bad_ratings
+    (NULL or outside 1-5); undated (NULL date or before 2010); future_dated
+    (after as_of); duplicate_rows (rows minus distinct dated keys, so
+    undated rows count too); last_scraped.  Sorted by pending_labels
+    descending, then domain.  One aggregation; the distinct count is planned
+    per (domain, key) with partial aggregation.
+    """
+    rating, date = F.col("star_rating"), F.col("date_published")
+    return (
+        reviews.filter(F.col("domain").isNotNull())
+        .groupBy("domain")
+        .agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(F.col("sentiment").isNull() & F.coalesce(F.col("has_text"), F.lit(False))
+                       & has_content("text")).alias("pending_labels"),
+            F.count_if(rating.isNull() | (rating < 1) | (rating > 5)).alias("bad_ratings"),
+            F.count_if(date.isNull() | (date < _ts(DATE_FLOOR))).alias("undated"),
+            F.count_if(date > _ts(as_of)).alias("future_dated"),
+            (F.count(F.lit(1)) - F.count_distinct(date, F.coalesce(F.col("reviewer_name"), F.lit(""))))
+            .alias("duplicate_rows"),
+            F.max("scraped_at").alias("last_scraped"),
+        )
+        .orderBy(F.desc("pending_labels"), "domain")
+    )
+
+
+MERCHANT_DATA_HEALTH_SQL = f"""
+SELECT domain,
+       count(*) AS total_rows,
+       count(*) FILTER (WHERE sentiment IS NULL AND coalesce(has_text, false)
+                        AND coalesce({strip_sql('text')} <> '', false)) AS pending_labels,
+       count(*) FILTER (WHERE star_rating IS NULL OR star_rating < 1 OR star_rating > 5) AS bad_ratings,
+       count(*) FILTER (WHERE date_published IS NULL
+                        OR date_published < TIMESTAMPTZ '2010-01-01 00:00:00+00') AS undated,
+       count(*) FILTER (WHERE date_published > TIMESTAMPTZ '2026-07-01 00:00:00+00') AS future_dated,
+       count(*) - count(DISTINCT (date_published, coalesce(reviewer_name, '')))
+                  FILTER (WHERE date_published IS NOT NULL) AS duplicate_rows,
+       max(scraped_at) AS last_scraped
+FROM reviews
+WHERE domain IS NOT NULL
+GROUP BY domain
+ORDER BY pending_labels DESC, domain
+"""

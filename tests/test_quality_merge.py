@@ -35,6 +35,11 @@ def test_matches_sql(spark, tables_dir, name):
     assert same_bag(got, want)
 
 
+def test_merchant_data_health_sorted(spark, tables_dir):
+    got = rows_of(jobs.merchant_data_health(spark, tables_dir))
+    assert got == sql_rows(tables_dir, quality.MERCHANT_DATA_HEALTH_SQL)
+
+
 def test_stale_domains_sorted(spark, tables_dir):
     got = rows_of(jobs.stale_domains(spark, tables_dir))
     assert got == sql_rows(tables_dir, merge.STALE_DOMAINS_SQL)
