@@ -224,8 +224,8 @@ def parse_publish_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict per page review; rejected ones are quarantined with their JSON."""
-    path = new_work_dir(spark, "verdicts")
+    """Outcome per page review; rejected ones are quarantined with their JSON."""
+    path = new_work_dir(spark, "outcomes")
     stored = materialize(_page_reviews(spark, tables_dir), "page-reviews")
     validation.rejected_page_reviews(stored).write.parquet(f"{path}/rejected_page_reviews")
     return validation.validate_page_reviews(stored)
@@ -346,10 +346,10 @@ def enrichment_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- leads
 
 def parse_lead_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse every uploaded file; store per-file verdicts (empty uploads, bad integers)."""
+    """Parse every uploaded file; store per-file outcomes (empty uploads, bad integers)."""
     files = load(spark, tables_dir, "lead_files")
     parsed = leads_source.parse_lead_files(files)
-    leads_source.file_verdicts(files, parsed).write.parquet(new_work_dir(spark, "lead-verdicts"))
+    leads_source.file_outcomes(files, parsed).write.parquet(new_work_dir(spark, "lead-outcomes"))
     return parsed
 
 

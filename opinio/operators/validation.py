@@ -109,7 +109,7 @@ def ingest_stats(pages: DataFrame, page_reviews: DataFrame, domains: DataFrame)
     the joins.
     """
     read = pages.groupBy("domain").agg(F.count(F.lit(1)).alias("pages_read"))
-    judged = with_validation(page_reviews).groupBy("domain").agg(
+    checked = with_validation(page_reviews).groupBy("domain").agg(
         F.count_if(F.col("accepted")).alias("reviews_accepted"),
         F.count_if(~F.col("accepted")).alias("reviews_skipped"),
     )
@@ -117,7 +117,7 @@ def ingest_stats(pages: DataFrame, page_reviews: DataFrame, domains: DataFrame)
     return (
         domains.select("domain").distinct()
         .join(read, "domain", "left")
-        .join(judged, "domain", "left")
+        .join(checked, "domain", "left")
         .select(
             "domain",
             F.coalesce("pages_read", zero).alias("pages_read"),
@@ -151,18 +151,18 @@ def clean_sql(col: str) -> str:
     return f"nullif({strip_sql(col)}, '')"
 
 
-JUDGED_CTE = PAGE_REVIEWS_CTE + f""",
-judged AS (
+CHECKED_CTE = PAGE_REVIEWS_CTE + f""",
+checked AS (
   SELECT *,
     CASE WHEN regexp_full_match(rating_json, '-?[0-9]+')
           AND try_cast(rating_json AS BIGINT) BETWEEN 1 AND 5
          THEN try_cast(rating_json AS BIGINT) END AS star_rating,
     {_date_sql('published')} AS date_published
   FROM page_reviews
-), verdicts AS (
+), outcomes AS (
   SELECT *,
     CASE WHEN star_rating IS NULL THEN 'rating' WHEN date_published IS NULL THEN 'date' END AS reject_reason
-  FROM judged
+  FROM checked
 )"""
 
 CLEAN_REVIEW_TEXT_SQL = (
@@ -176,35 +176,35 @@ PARSE_PUBLISH_DATES_SQL = (
 )
 
 VALIDATE_PAGE_REVIEWS_SQL = (
-    "WITH " + JUDGED_CTE + "\nSELECT crawl_id, domain, page_number, position, "
-    "reject_reason IS NULL AS accepted, reject_reason FROM verdicts"
+    "WITH " + CHECKED_CTE + "\nSELECT crawl_id, domain, page_number, position, "
+    "reject_reason IS NULL AS accepted, reject_reason FROM outcomes"
 )
 
 REJECTED_PAGE_REVIEWS_SQL = (
-    "WITH " + JUDGED_CTE + "\nSELECT crawl_id, domain, page_number, position, reject_reason, "
-    "review_json FROM verdicts WHERE reject_reason IS NOT NULL"
+    "WITH " + CHECKED_CTE + "\nSELECT crawl_id, domain, page_number, position, reject_reason, "
+    "review_json FROM outcomes WHERE reject_reason IS NOT NULL"
 )
 
 NORMALIZE_PAGE_REVIEWS_SQL = (
-    "WITH " + JUDGED_CTE + f"""
+    "WITH " + CHECKED_CTE + f"""
 SELECT crawl_id, page_number, position, domain, {clean_sql('title')} AS title,
        {clean_sql('text')} AS text, star_rating, date_published,
        {clean_sql('display_name')} AS reviewer_name, has_reply AS company_replied,
        {clean_sql('text')} IS NOT NULL AS has_text, fetched_at AS scraped_at
-FROM verdicts WHERE reject_reason IS NULL"""
+FROM outcomes WHERE reject_reason IS NULL"""
 )
 
 INGEST_STATS_SQL = (
-    "WITH " + JUDGED_CTE + """,
+    "WITH " + CHECKED_CTE + """,
 pages_read AS (SELECT domain, count(*) AS pages_read FROM kept GROUP BY domain),
-judged_counts AS (
+checked_counts AS (
   SELECT domain, count(*) FILTER (WHERE reject_reason IS NULL) AS reviews_accepted,
          count(*) FILTER (WHERE reject_reason IS NOT NULL) AS reviews_skipped
-  FROM verdicts GROUP BY domain)
+  FROM outcomes GROUP BY domain)
 SELECT d.domain, coalesce(p.pages_read, 0) AS pages_read,
        coalesce(j.reviews_accepted, 0) AS reviews_accepted,
        coalesce(j.reviews_skipped, 0) AS reviews_skipped
 FROM (SELECT DISTINCT domain FROM raw_pages) d
 LEFT JOIN pages_read p ON p.domain = d.domain
-LEFT JOIN judged_counts j ON j.domain = d.domain"""
+LEFT JOIN checked_counts j ON j.domain = d.domain"""
 )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from opinio import schemas
 from opinio.operators import language, validation
 from opinio.operators.reports import MERCHANT_OVERVIEW_SQL
-from opinio.operators.validation import JUDGED_CTE, clean_sql
+from opinio.operators.validation import CHECKED_CTE, clean_sql
 from opinio.operators.merge import first_per_key, key_match
 from opinio.plans.store import ReviewStore
 from opinio.sources import pages
@@ -108,13 +108,13 @@ def ingest(raw_pages: DataFrame, profiles: DataFrame, store: ReviewStore, work_d
 # Language plays no part in the overview, so the inserted rows are stated
 # without it.
 
-INSERTED_REVIEWS_CTE = JUDGED_CTE + f""",
+INSERTED_REVIEWS_CTE = CHECKED_CTE + f""",
 normal AS (
   SELECT crawl_id, page_number, position, domain, {clean_sql('title')} AS title,
          {clean_sql('text')} AS text, star_rating, date_published,
          {clean_sql('display_name')} AS reviewer_name, has_reply AS company_replied,
          {clean_sql('text')} IS NOT NULL AS has_text, fetched_at AS scraped_at
-  FROM verdicts WHERE reject_reason IS NULL
+  FROM outcomes WHERE reject_reason IS NULL
 ), starts AS (SELECT crawl_id, min(fetched_at) AS crawl_start FROM raw_pages GROUP BY crawl_id),
 firsts AS (
   SELECT * FROM (

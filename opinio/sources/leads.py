@@ -72,7 +72,7 @@ def parse_lead_files(lead_files: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(lead_files: DataFrame, parsed: DataFrame) -> DataFrame:
+def file_outcomes(lead_files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per uploaded file: data lines, bad lines, and the rejection reason."""
     files = lead_files.select("file_name").distinct()
     counts = parsed.groupBy("file_name").agg(
@@ -92,12 +92,12 @@ def file_verdicts(lead_files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def accepted_leads(lead_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lead rows of accepted files, verdicts of rejected files)."""
+    """(lead rows of accepted files, outcomes of rejected files)."""
     parsed = parse_lead_files(lead_files)
-    verdicts = file_verdicts(lead_files, parsed)
-    ok = verdicts.filter(F.col("reason").isNull()).select("file_name")
+    outcomes = file_outcomes(lead_files, parsed)
+    ok = outcomes.filter(F.col("reason").isNull()).select("file_name")
     rows = parsed.join(ok, "file_name", "left_semi").select(*schemas.LEAD_COLUMNS)
-    return rows, verdicts.filter(F.col("reason").isNotNull())
+    return rows, outcomes.filter(F.col("reason").isNotNull())
 
 
 def append_leads(leads: DataFrame, new_rows: DataFrame) -> DataFrame:

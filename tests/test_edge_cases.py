@@ -200,7 +200,7 @@ def test_page_extraction_and_trimming(spark):
     kept = pages.trim_page_sequence(raw)
     assert sorted(r.page_number for r in kept.collect()) == [1, 2, 3]
     reviews = pages.explode_page_reviews(kept)
-    verdicts = {(r.page_number, r.position): r.reject_reason for r in validation.validate_page_reviews(reviews).collect()}
-    assert verdicts == {(1, 1): None, (3, 1): None, (3, 2): "rating", (3, 3): "rating", (3, 4): "rating", (3, 5): "date"}
+    outcomes = {(r.page_number, r.position): r.reject_reason for r in validation.validate_page_reviews(reviews).collect()}
+    assert outcomes == {(1, 1): None, (3, 1): None, (3, 2): "rating", (3, 3): "rating", (3, 4): "rating", (3, 5): "date"}
     normal = validation.normalize_page_reviews(reviews).filter("page_number = 1").first()
     assert (normal.reviewer_name, normal.text, normal.has_text, normal.company_replied) == ("A", None, False, True)
