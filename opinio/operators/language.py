@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 MIN_CHARS = 20
 WEIGHT_SCALE = 1_000_000
 BROADCAST_MAX_ROWS = 2_000_000
+MAX_LANGUAGES = 10_000
 
 
 def text_features(text) -> Column:
@@ -51,21 +52,25 @@ def fit_language_profiles(samples: DataFrame, lang_col: str = "lang", text_col:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # One row per language: its feature total and the largest total.  The
-    # window spans only these few rows, and the table is small enough to
-    # broadcast because it is bounded by the number of labels.
+    # window spans only these rows, one per label, and the table is
+    # broadcast only after its row count is checked.
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).withColumn(
         "t_max", F.max("total").over(Window.partitionBy())
     )
     weight = F.log(F.col("n") * F.lit(2.0) * F.col("t_max") / F.col("total"))
     return (
-        counts.join(F.broadcast(totals), "lang")
+        counts.join(_small_side(totals, MAX_LANGUAGES), "lang")
         .select("lang", "feature", F.round(weight * F.lit(WEIGHT_SCALE)).cast("long").alias("weight"))
     )
 
 
+def _small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def _profile_side(profiles: DataFrame) -> DataFrame:
-    rows = profiles.count()
-    return F.broadcast(profiles) if rows <= BROADCAST_MAX_ROWS else profiles
+    return _small_side(profiles, BROADCAST_MAX_ROWS)
 
 
 def detect_language(df: DataFrame, profiles: DataFrame, key_cols: list[str],
