@@ -46,3 +46,14 @@ def test_review_details_order(spark, tables_dir):
     keys = [(r[0], r[3], r[1]) for r in got]
     for a, b in zip(keys, keys[1:]):
         assert a[0] < b[0] or (a[0] == b[0] and (a[1] > b[1] or (a[1] == b[1] and (a[2] is None or (b[2] is not None and a[2] <= b[2])))))
+
+
+def test_one_domain_equals_all_domain_rows(spark, tables_dir):
+    from opinio.sources.tables import load
+
+    reviews = load(spark, tables_dir, "reviews")
+    domain = reviews.filter("domain IS NOT NULL").groupBy("domain").count().orderBy("count", ascending=False).first().domain
+    for op in (reports.category_breakdown, reports.recent_pain_points, reports.review_details, reports.review_cards):
+        one = rows_of(op(reviews, domain))
+        every = [r for r in rows_of(op(reviews)) if r[0] == domain]
+        assert same_bag(one, every)
