@@ -79,8 +79,9 @@ def ingest(raw_pages: DataFrame, profiles: DataFrame, store: ReviewStore, work_d
            commit: bool = True) -> IngestRun:
     """Insert the unseen reviews of ``raw_pages`` into ``store``.
 
-    With ``commit=False`` the part is written without its commit marker, as
-    a run stopped before committing would leave it; readers ignore it.
+    With ``commit=False`` the rows are written but the part is left without
+    its commit marker, as a run stopped before committing leaves it;
+    readers ignore it.
     """
     spark = raw_pages.sparkSession
     candidates, rejected, stats = incoming_reviews(raw_pages, profiles, work_dir)
@@ -89,17 +90,7 @@ def ingest(raw_pages: DataFrame, profiles: DataFrame, store: ReviewStore, work_d
     candidates.write.parquet(f"{work_dir}/candidates")
     candidates = spark.read.parquet(f"{work_dir}/candidates")
     inserted = unseen_reviews(candidates, store)
-    if commit:
-        part = store.append(inserted, "ingest")
-    else:
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        before = conf.get(key)
-        conf.set(key, "false")
-        try:
-            part = store.append(inserted, "ingest")
-        finally:
-            conf.set(key, before if before is not None else "true")
+    part = store.append(inserted, "ingest") if commit else store.append_uncommitted(inserted, "ingest")
     return IngestRun(store.read_part(part), part)
 
 

@@ -71,6 +71,16 @@ class ReviewStore:
         write_reviews(rows, path)
         return path
 
+    def append_uncommitted(self, rows: DataFrame, tag: str = "part") -> str:
+        """Write ``rows`` as a part that never commits (the state a stopped run leaves).
+
+        The files land inside the part folder, whose own commit marker is
+        never written, so readers skip the part.
+        """
+        path = f"{self.root}/{tag}-{uuid.uuid4().hex}"
+        write_reviews(rows, f"{path}/_attempt")
+        return path
+
     def keys_near(self, incoming: DataFrame) -> DataFrame:
         """Stored review keys that could match ``incoming``'s keys.
 
