@@ -12,10 +12,12 @@ constant to every language and drop out of the comparison.  Weights are
 stored as integers (millionths) so scores are exact sums and the same inputs
 always give the same codes; ties go to the smaller code.
 
-Scoring explodes the features of each text, joins them to the profile table
-(broadcast only when its row count is checked to be small, a shuffle join
-otherwise), sums the weights per text and language, and keeps the best
-language per text.  Texts are scored whole.
+Scoring explodes the features of each text where the rows already are, joins
+them to the profile table (broadcast only when its row count is checked to
+be small, a shuffle join otherwise), sums the weights per text and language
+with partial aggregation, keeps the best language per text, and joins that
+one small row per text back: the texts themselves cross the network once.
+Texts are scored whole.
 """
 
 from __future__ import annotations
@@ -82,9 +84,6 @@ def detect_language(df: DataFrame, profiles: DataFrame, key_cols: list[str],
     row is ever dropped.
     """
     text = F.col(text_col)
-    # One shuffle by key: exploding, both aggregations and the join back all
-    # reuse this partitioning, and it spreads the feature work over tasks.
-    df = df.repartition(*key_cols)
     eligible = df.filter(text.isNotNull() & (F.length(text) > MIN_CHARS))
     feats = eligible.select(*key_cols, F.explode(text_features(text)).alias("feature"))
     scored = (
