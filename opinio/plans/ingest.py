@@ -32,17 +32,14 @@ def incoming_reviews(raw_pages: DataFrame, profiles: DataFrame,
                      work_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new candidate reviews with language, rejected page reviews, ingest stats).
 
-    With ``work_dir`` the kept page keys and the exploded page reviews are
-    stored once and the three results are derived from the stored copies,
-    so the page bodies are parsed a single time per run.
+    With ``work_dir`` the exploded page reviews are stored once and the
+    three results are derived from the stored copy, so the page payloads
+    are parsed a single time per run.
     """
     kept = pages.trim_page_sequence(raw_pages)
-    if work_dir is not None:
-        spark = raw_pages.sparkSession
-        kept.write.parquet(f"{work_dir}/kept_pages")
-        kept = spark.read.parquet(f"{work_dir}/kept_pages")
     page_reviews = pages.explode_page_reviews(kept)
     if work_dir is not None:
+        spark = raw_pages.sparkSession
         page_reviews.write.parquet(f"{work_dir}/page_reviews")
         page_reviews = spark.read.parquet(f"{work_dir}/page_reviews")
     normal = validation.normalize_page_reviews(page_reviews)

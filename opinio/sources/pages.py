@@ -6,10 +6,10 @@ stops at the first page that is missing, not found, without that element or
 with an empty JSON object, so ``trim_page_sequence`` keeps exactly the pages
 such a fetch would have stored.
 
-Trimming needs, per crawl, the first page that ends the sequence.  That is
-found with aggregations and an anti-join on small (crawl_id, page_number)
-columns only; the page bodies are joined to one cutoff row per crawl, which
-adaptive execution splits when one crawl is very large.
+Trimming needs, per crawl, the first page that ends the sequence or is
+missing.  That is found with aggregations on the narrow (crawl_id,
+page_number, ends) columns only; the raw page bodies are shuffled once, to
+pick each page's latest fetch, and stored with their payloads.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from opinio.session import materialize
 
+
 # The start of the opening tag of the element that holds the page data.
 OPENING_TAG = '<script id="__NEXT_DATA__"'
 # A JSON object with no keys; JSON white space is space, tab, CR and LF.
@@ -64,25 +65,38 @@ def ends_sequence(payload) -> F.Column:
     return p.isNull() | p.rlike(EMPTY_OBJECT)
 
 
-def crawl_cutoffs(pages: DataFrame) -> DataFrame:
-    """Per crawl, the first page number that is not kept.
+def page_marks(keys: DataFrame) -> DataFrame:
+    """Per (crawl_id, page number q): whether q is present, ends the crawl, or is wanted.
 
-    That is the smaller of the first ending page and the first missing page
-    number.  Both come from the narrow (crawl_id, page_number, ends) columns,
-    which are stored once so the wide page rows are computed a single
-    time; the anti-join on the composite key spreads even one huge crawl
-    over many tasks.
+    Each present page marks itself and its successor; a number that is only
+    wanted is a gap.  One aggregation on the composite key, with partial
+    aggregation, so even one huge crawl spreads over many tasks.
     """
-    keys = materialize(pages.select("crawl_id", "page_number", "ends"), "crawl-keys")
-    bounds = keys.groupBy("crawl_id").agg(
-        F.min("page_number").alias("_first"),
-        F.min(F.when(F.col("ends"), F.col("page_number"))).alias("_end"),
+    marks = keys.select(
+        "crawl_id",
+        F.explode(F.array(
+            F.struct(F.col("page_number").alias("q"), F.lit(True).alias("present"),
+                     F.coalesce(F.col("ends"), F.lit(False)).alias("ends")),
+            F.struct((F.col("page_number") + 1).alias("q"), F.lit(False).alias("present"),
+                     F.lit(False).alias("ends")),
+        )).alias("m"),
+    ).select("crawl_id", "m.*")
+    return marks.groupBy("crawl_id", "q").agg(
+        F.max("present").alias("present"), F.max("ends").alias("ends")
     )
-    present = keys.select("crawl_id", "page_number")
-    successors = present.select("crawl_id", (F.col("page_number") + 1).alias("page_number"))
-    gaps = successors.join(present, ["crawl_id", "page_number"], "left_anti")
-    first_gap = gaps.groupBy("crawl_id").agg(F.min("page_number").alias("_gap"))
-    return bounds.join(first_gap, "crawl_id", "left").select(
+
+
+def crawl_cutoffs(marks: DataFrame) -> DataFrame:
+    """Per crawl, the first page number that is not kept.
+
+    The smaller of the first ending page and the first gap; 1 when page 1
+    is missing.
+    """
+    return marks.groupBy("crawl_id").agg(
+        F.min(F.when(F.col("present"), F.col("q"))).alias("_first"),
+        F.min(F.when(F.col("present") & F.col("ends"), F.col("q"))).alias("_end"),
+        F.min(F.when(~F.col("present"), F.col("q"))).alias("_gap"),
+    ).select(
         "crawl_id",
         F.when(F.col("_first") != 1, F.lit(1))
         .otherwise(F.least(F.col("_end"), F.col("_gap")))
@@ -90,13 +104,38 @@ def crawl_cutoffs(pages: DataFrame) -> DataFrame:
     )
 
 
-def trim_page_sequence(raw_pages: DataFrame) -> DataFrame:
-    """Per crawl, the pages from 1 up to (excluding) the first ending page."""
-    pages = extract_payload(latest_fetches(raw_pages)).withColumn("ends", ends_sequence("payload"))
+def kept_page_keys(keys: DataFrame) -> DataFrame:
+    """The (crawl_id, page_number) pairs a page-by-page fetch would have kept.
+
+    ``keys`` holds crawl_id, page_number and ends, one row per page.
+    """
+    marks = page_marks(keys)
     return (
-        pages.join(crawl_cutoffs(pages), "crawl_id")
-        .filter(F.col("page_number") < F.col("cutoff"))
-        .select("crawl_id", "domain", "page_number", "fetched_at", "payload")
+        marks.filter(F.col("present"))
+        .join(crawl_cutoffs(marks), "crawl_id")
+        .filter((F.col("q") >= 1) & (F.col("q") < F.col("cutoff")))
+        .select("crawl_id", F.col("q").alias("page_number"))
+    )
+
+
+def trim_page_sequence(raw_pages: DataFrame) -> DataFrame:
+    """Per crawl, the pages from 1 up to (excluding) the first ending page.
+
+    Each page's latest fetch is picked once (the only shuffle of page
+    bodies) and stored with its payload; the kept keys come from a read of
+    the narrow columns of that table, and the payloads are semi-joined to
+    them on (crawl_id, page_number), which adaptive execution broadcasts
+    when the keys are small.
+    """
+    latest = materialize(
+        extract_payload(latest_fetches(raw_pages))
+        .withColumn("ends", ends_sequence("payload"))
+        .drop("status_code"),
+        "latest-pages",
+    )
+    kept = kept_page_keys(latest.select("crawl_id", "page_number", "ends"))
+    return latest.join(kept, ["crawl_id", "page_number"], "left_semi").select(
+        "crawl_id", "domain", "page_number", "fetched_at", "payload"
     )
 
 

@@ -79,7 +79,7 @@ def ingest_stats(stream: DataFrame, work_dir: str) -> DataFrame:
     ).select("crawl_id", "page_number", "s.domain", "s.ends", "s.n_reviews", "s.n_accepted")
     drain(state, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
     final = latest_state(spark.read.parquet(f"{work_dir}/log"), ["crawl_id", "page_number"])
-    kept = final.join(pages.crawl_cutoffs(final), "crawl_id").filter(F.col("page_number") < F.col("cutoff"))
+    kept = final.join(pages.kept_page_keys(final), ["crawl_id", "page_number"], "left_semi")
     zero = F.lit(0).cast("long")
     counts = kept.groupBy("domain").agg(
         F.count(F.lit(1)).alias("pages_read"),
