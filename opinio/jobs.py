@@ -14,7 +14,7 @@ from opinio import schemas
 from opinio.operators import approx, enrich, language, merge, quality, reports, validation
 from opinio.plans import audit, enrichment, ingest
 from opinio.plans.store import ReviewStore
-from opinio.session import materialize, new_work_dir, use_utc
+from opinio.session import materialize, new_work_dir, store_table, use_utc
 from opinio.sources import leads as leads_source, pages, tables
 from opinio.sources.tables import load, read_reviews, write_reviews
 from opinio.streaming import incremental, runtime
@@ -234,8 +234,7 @@ def validate_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rejected page reviews to a stored table and return it."""
     path = new_work_dir(spark, "quarantine") + "/rejected_page_reviews"
-    validation.rejected_page_reviews(_page_reviews(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return store_table(validation.rejected_page_reviews(_page_reviews(spark, tables_dir)), path)
 
 
 def normalize_page_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,8 +252,7 @@ def ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on all samples and store the profile table, cutting its lineage."""
     path = new_work_dir(spark, "language") + "/profiles"
-    language.fit_language_profiles(load(spark, tables_dir, "language_samples")).write.parquet(path)
-    return spark.read.parquet(path)
+    return store_table(language.fit_language_profiles(load(spark, tables_dir, "language_samples")), path)
 
 
 def fit_language_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,8 +364,8 @@ def lead_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise ValueError("no uploaded lead file holds data")
     rows, rejected = leads_source.accepted_leads(files)
     rejected.write.parquet(f"{work}/rejected_files")
-    rows.write.parquet(f"{work}/appended")
-    return leads_source.append_leads(_leads(spark, tables_dir), spark.read.parquet(f"{work}/appended"))
+    appended = store_table(rows, f"{work}/appended")
+    return leads_source.append_leads(_leads(spark, tables_dir), appended)
 
 
 def append_leads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from opinio import schemas
 from opinio.operators import quality
+from opinio.session import store_table
 from opinio.sources.tables import read_reviews, write_reviews
 
 
@@ -37,19 +38,11 @@ def audit_and_repair(reviews: DataFrame, work_dir: str, as_of: str = quality.AS_
     The before-repair report is materialised to the work folder first so it
     describes the table exactly as it was read.
     """
-    spark = reviews.sparkSession
-    before_path = f"{work_dir}/report_before"
-    quality.quality_report(reviews, as_of).write.parquet(before_path)
+    before = store_table(quality.quality_report(reviews, as_of), f"{work_dir}/report_before")
     repaired_path = f"{work_dir}/reviews_repaired"
     repaired = store_repaired(reviews, repaired_path)
-    after = quality.post_repair_report(repaired, as_of)
-    after.write.parquet(f"{work_dir}/report_after")
-    return AuditResult(
-        before=spark.read.parquet(before_path),
-        after=spark.read.parquet(f"{work_dir}/report_after"),
-        repaired=repaired,
-        repaired_path=repaired_path,
-    )
+    after = store_table(quality.post_repair_report(repaired, as_of), f"{work_dir}/report_after")
+    return AuditResult(before=before, after=after, repaired=repaired, repaired_path=repaired_path)
 
 
 def repair_fixpoint(reviews: DataFrame, work_dir: str, max_passes: int = 10) -> tuple[DataFrame, int]:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from opinio import schemas
 from opinio.operators import enrich
+from opinio.session import store_table
 from opinio.sources.tables import read_reviews, write_reviews
 
 
@@ -27,20 +28,16 @@ class Prepared:
 def prepare(reviews: DataFrame, work_dir: str, instructions: str = enrich.INSTRUCTIONS,
             size: int = enrich.BATCH_SIZE) -> Prepared:
     """Number the pending reviews into batches, render prompts, store both."""
-    spark = reviews.sparkSession
     batches = enrich.assign_batches(enrich.pending_reviews(reviews, sort=False), size)
-    batches.write.parquet(f"{work_dir}/batches")
-    stored = spark.read.parquet(f"{work_dir}/batches")
-    enrich.render_prompts(stored, instructions).write.parquet(f"{work_dir}/prompts")
-    return Prepared(stored, spark.read.parquet(f"{work_dir}/prompts"))
+    stored = store_table(batches, f"{work_dir}/batches")
+    prompts = store_table(enrich.render_prompts(stored, instructions), f"{work_dir}/prompts")
+    return Prepared(stored, prompts)
 
 
 def call_model(prompts: DataFrame, model: Callable[[str], str], work_dir: str,
                partitions: int | None = None) -> DataFrame:
     """Call the model once per prompt and store the raw replies."""
-    spark = prompts.sparkSession
-    enrich.run_model(prompts, model, partitions).write.parquet(f"{work_dir}/replies")
-    return spark.read.parquet(f"{work_dir}/replies")
+    return store_table(enrich.run_model(prompts, model, partitions), f"{work_dir}/replies")
 
 
 def apply(reviews: DataFrame, batches: DataFrame, replies: DataFrame, work_dir: str) -> DataFrame:

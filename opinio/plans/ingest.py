@@ -24,6 +24,7 @@ from opinio.operators.reports import MERCHANT_OVERVIEW_SQL
 from opinio.operators.validation import CHECKED_CTE, clean_sql
 from opinio.operators.merge import first_per_key, key_match
 from opinio.plans.store import ReviewStore
+from opinio.session import store_table
 from opinio.sources import pages
 from opinio.sources.tables import add_label_columns
 
@@ -39,9 +40,7 @@ def incoming_reviews(raw_pages: DataFrame, profiles: DataFrame,
     kept = pages.trim_page_sequence(raw_pages)
     page_reviews = pages.explode_page_reviews(kept)
     if work_dir is not None:
-        spark = raw_pages.sparkSession
-        page_reviews.write.parquet(f"{work_dir}/page_reviews")
-        page_reviews = spark.read.parquet(f"{work_dir}/page_reviews")
+        page_reviews = store_table(page_reviews, f"{work_dir}/page_reviews")
     normal = validation.normalize_page_reviews(page_reviews)
     detected = language.detect_language(normal, profiles, validation.PAGE_KEY)
     crawl_start = raw_pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("_crawl_start"))
@@ -80,12 +79,10 @@ def ingest(raw_pages: DataFrame, profiles: DataFrame, store: ReviewStore, work_d
     its commit marker, as a run stopped before committing leaves it;
     readers ignore it.
     """
-    spark = raw_pages.sparkSession
     candidates, rejected, stats = incoming_reviews(raw_pages, profiles, work_dir)
     rejected.write.parquet(f"{work_dir}/rejected_page_reviews")
     stats.write.parquet(f"{work_dir}/ingest_stats")
-    candidates.write.parquet(f"{work_dir}/candidates")
-    candidates = spark.read.parquet(f"{work_dir}/candidates")
+    candidates = store_table(candidates, f"{work_dir}/candidates")
     inserted = unseen_reviews(candidates, store)
     part = store.append(inserted, "ingest") if commit else store.append_uncommitted(inserted, "ingest")
     return IngestRun(store.read_part(part), part)

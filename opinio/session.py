@@ -55,7 +55,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     so later readers and recomputations after executor loss start from the
     stored table.
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
+    return store_table(df, new_work_dir(df.sparkSession, label))
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and read it back with its schema.
+
+    Reading with the known schema also works when the result is empty.
+    """
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

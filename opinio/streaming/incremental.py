@@ -24,7 +24,7 @@ from opinio.plans import ingest
 from opinio.plans.store import ReviewStore
 from opinio.sources import pages
 from opinio.sources.tables import add_label_columns
-from opinio.streaming.runtime import drain, latest_state
+from opinio.streaming.runtime import drain, latest_state, read_log
 
 
 def _ts(text: str):
@@ -45,8 +45,8 @@ def monthly_trend(stream: DataFrame, work_dir: str, as_of: str = AS_OF,
             F.count_if(F.col("star_rating").isNull()).alias("missing_ratings"),
         )
     )
-    drain(agg, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
-    final = latest_state(spark.read.parquet(f"{work_dir}/log"), ["domain", "month"])
+    schema = drain(agg, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
+    final = latest_state(read_log(spark, f"{work_dir}/log", schema), ["domain", "month"])
     return final.select(
         "domain", "month", "total_reviews", "reviews_with_rating",
         rounded_ratio(F.col("rating_sum"), F.col("reviews_with_rating"), 2).alias("avg_rating"),
@@ -77,8 +77,8 @@ def ingest_stats(stream: DataFrame, work_dir: str) -> DataFrame:
     state = per_row.groupBy("crawl_id", "page_number").agg(
         F.min(F.struct("neg_fetched", "html", "domain", "ends", "n_reviews", "n_accepted")).alias("s")
     ).select("crawl_id", "page_number", "s.domain", "s.ends", "s.n_reviews", "s.n_accepted")
-    drain(state, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
-    final = latest_state(spark.read.parquet(f"{work_dir}/log"), ["crawl_id", "page_number"])
+    schema = drain(state, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
+    final = latest_state(read_log(spark, f"{work_dir}/log", schema), ["crawl_id", "page_number"])
     kept = final.join(pages.kept_page_keys(final), ["crawl_id", "page_number"], "left_semi")
     zero = F.lit(0).cast("long")
     counts = kept.groupBy("domain").agg(
@@ -110,7 +110,7 @@ def drain_staging(stream: DataFrame, work_dir: str) -> None:
 def finish_staging(store: ReviewStore, work_dir: str) -> DataFrame:
     """Append the drained first rows whose keys the store lacks; return them."""
     spark = store.spark
-    firsts = latest_state(spark.read.parquet(f"{work_dir}/log"), schemas.REVIEW_KEY)
+    firsts = latest_state(read_log(spark, f"{work_dir}/log", schemas.REVIEW_CORE), schemas.REVIEW_KEY)
     keys = store.keys_near(firsts)
     new = firsts.join(keys, merge.key_match(firsts, keys), "left_anti")
     inserted = add_label_columns(new.select(*schemas.REVIEW_CORE_COLUMNS)).select(*schemas.REVIEW_COLUMNS)
@@ -138,8 +138,8 @@ def reply_merge(stream: DataFrame, batches: DataFrame, reviews: DataFrame, work_
     sizes = batches.groupBy("batch_id").agg(F.count(F.lit(1)).cast("int").alias("n_rows"))
     usable = enrich.reply_arrays(stream).join(sizes, "batch_id").filter(F.size("labels") >= F.col("n_rows"))
     state = usable.groupBy("batch_id").agg(F.min(F.struct("replied_at", "response", "labels")).alias("w"))
-    drain(state.select("batch_id", "w"), f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
-    winners = latest_state(spark.read.parquet(f"{work_dir}/log"), ["batch_id"])
+    schema = drain(state.select("batch_id", "w"), f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
+    winners = latest_state(read_log(spark, f"{work_dir}/log", schema), ["batch_id"])
     labels = winners.select("batch_id", F.posexplode("w.labels").alias("_pos", "_l")).select(
         "batch_id", (F.col("_pos") + 1).cast("int").alias("position"),
         *[F.col(f"_l.{c}").alias(c) for c in schemas.LABEL_COLUMNS],
@@ -155,7 +155,7 @@ def drain_pages(stream: DataFrame, work_dir: str) -> None:
 
 def finish_pages(profiles: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:
     """Run the ingest over every logged page row; return the inserted reviews."""
-    logged = store.spark.read.parquet(f"{work_dir}/log").drop("epoch")
+    logged = read_log(store.spark, f"{work_dir}/log", schemas.RAW_PAGES).drop("epoch")
     return ingest.ingest(logged, profiles, store, f"{work_dir}/ingest").inserted
 
 

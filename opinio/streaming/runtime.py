@@ -32,7 +32,7 @@ def epoch_log_writer(path: str):
     return write
 
 
-def drain(stream: DataFrame, log_path: str, checkpoint: str, output_mode: str = "append") -> None:
+def drain(stream: DataFrame, log_path: str, checkpoint: str, output_mode: str = "append") -> StructType:
     """Run the stream over everything available, logging each micro-batch.
 
     Restarting with the same checkpoint resumes after the last committed
@@ -46,11 +46,17 @@ def drain(stream: DataFrame, log_path: str, checkpoint: str, output_mode: str =
         .start()
     )
     query.awaitTermination()
+    return stream.schema
 
 
 def read_log(spark: SparkSession, log_path: str, schema: StructType) -> DataFrame:
-    """All logged rows, with their ``epoch`` number."""
+    """All logged rows, with their ``epoch`` number; empty when nothing was logged."""
     with_epoch = StructType(schema.fields + [StructField("epoch", LongType())])
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return spark.createDataFrame([], with_epoch)
     return spark.read.schema(with_epoch).parquet(log_path)
 
 

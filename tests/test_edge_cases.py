@@ -204,3 +204,16 @@ def test_page_extraction_and_trimming(spark):
     assert outcomes == {(1, 1): None, (3, 1): None, (3, 2): "rating", (3, 3): "rating", (3, 4): "rating", (3, 5): "date"}
     normal = validation.normalize_page_reviews(reviews).filter("page_number = 1").first()
     assert (normal.reviewer_name, normal.text, normal.has_text, normal.company_replied) == ("A", None, False, True)
+
+
+def test_empty_inputs_flow_through_stored_steps(spark):
+    from opinio.plans import enrichment
+    from opinio.session import new_work_dir
+
+    empty = _reviews(spark, [])
+    batches = enrich.assign_batches(enrich.pending_reviews(empty, sort=False))
+    assert batches.count() == 0
+    prepared = enrichment.prepare(empty, new_work_dir(spark, "t-empty"))
+    assert prepared.prompts.count() == 0
+    raw = spark.createDataFrame([], schemas.RAW_PAGES)
+    assert pages.trim_page_sequence(raw).count() == 0
