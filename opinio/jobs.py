@@ -425,19 +425,18 @@ def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tables
 
 def table_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the namespace and tables, load the stored rows, and re-run setup.
+    """Create the namespace, register the stored leads and reviews in place, set up again.
 
     The second setup must change neither schemas nor rows.
     """
     use_utc(spark)
     work = new_work_dir(spark, "setup")
     database = "opinio_" + work.rsplit("-", 1)[-1][:12]
-    tables.create_tables(spark, database, f"{work}/warehouse")
-    _leads(spark, tables_dir).select(*schemas.LEAD_COLUMNS).write.insertInto(f"`{database}`.`leads`")
-    tables.as_reviews(_reviews(spark, tables_dir)).write.insertInto(f"`{database}`.`reviews`")
-    before = {t: spark.table(f"`{database}`.`{t}`").count() for t in ("leads", "reviews")}
-    described = tables.create_tables(spark, database, f"{work}/warehouse")
-    after = {t: spark.table(f"`{database}`.`{t}`").count() for t in ("leads", "reviews")}
+    stored = {t: tables.table_path(tables_dir, t) for t in ("leads", "reviews")}
+    tables.create_tables(spark, database, f"{work}/warehouse", stored)
+    before = {t: spark.table(f"`{database}`.`{t}`").count() for t in stored}
+    described = tables.create_tables(spark, database, f"{work}/warehouse", stored)
+    after = {t: spark.table(f"`{database}`.`{t}`").count() for t in stored}
     if before != after:
         raise RuntimeError("table setup changed stored rows")
     return described

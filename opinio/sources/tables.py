@@ -123,16 +123,23 @@ def _ddl(schema) -> str:
     )
 
 
-def create_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
+def create_tables(spark: SparkSession, database: str, location: str,
+                  existing: dict[str, str] | None = None) -> DataFrame:
     """Create the namespace and both tables when absent; add missing label columns.
 
-    Existing tables and their rows are left untouched.  Returns one row per
-    declared column: table_name, column_name, data_type, position, required.
+    ``existing`` maps a table name to the folder of data already stored for
+    it; such a table is registered in place (no copy) with the declared
+    schema.  Tables that already exist, and their rows, are left untouched;
+    a reviews table without the four label columns gets them appended as
+    nullable strings (a catalog change only).  Returns one row per declared
+    column: table_name, column_name, data_type, position, required.
     """
+    existing = existing or {}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name, schema in (("leads", schemas.LEADS), ("reviews", schemas.REVIEWS)):
+        where = f" LOCATION '{existing[name]}'" if name in existing else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet{where}"
         )
     present = {c.name for c in spark.catalog.listColumns(f"{database}.reviews")}
     absent = [c for c in schemas.LABEL_COLUMNS if c not in present]
