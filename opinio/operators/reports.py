@@ -502,3 +502,43 @@ FROM reviews
 WHERE domain IS NOT NULL AND date_published IS NOT NULL
 GROUP BY domain
 """
+
+
+def category_trend(reviews: DataFrame, as_of: str = AS_OF, since: str = TREND_SINCE) -> DataFrame:
+    """Per merchant, calendar month and stored category: count and monthly share.
+
+    Rows with non-NULL domain and category, dated between ``since`` and
+    ``as_of`` inclusive.  ``share`` is the percentage of the merchant's
+    categorised reviews of that month, 1 place, half away from zero.  Sorted
+    by domain, month descending, count descending, then category.  The share
+    window runs over aggregated rows, a few per merchant and month.
+    """
+    counts = (
+        reviews.filter(
+            F.col("domain").isNotNull() & F.col("category").isNotNull()
+            & F.col("date_published").between(_ts(since), _ts(as_of))
+        )
+        .groupBy("domain", month_text("date_published").alias("month"), "category")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    per_month = F.sum("count").over(Window.partitionBy("domain", "month"))
+    return counts.select(
+        "domain", "month", "category", "count", percent(F.col("count"), per_month).alias("share")
+    ).orderBy("domain", F.desc("month"), F.desc("count"), "category")
+
+
+CATEGORY_TREND_SQL = """
+WITH c AS (
+  SELECT domain, strftime(date_published AT TIME ZONE 'UTC', '%Y-%m') AS month, category, count(*) AS count
+  FROM reviews
+  WHERE domain IS NOT NULL AND category IS NOT NULL
+    AND date_published >= TIMESTAMPTZ '2015-01-01 00:00:00+00'
+    AND date_published <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  GROUP BY 1, 2, 3
+)
+SELECT domain, month, category, count,
+       ((2000 * count + sum(count) OVER (PARTITION BY domain, month))
+        // (2 * sum(count) OVER (PARTITION BY domain, month))) / 10.0 AS share
+FROM c
+ORDER BY domain, month DESC, count DESC, category
+"""

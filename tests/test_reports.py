@@ -13,6 +13,7 @@ ORDERED = {
     "monthly_trend": reports.MONTHLY_TREND_SQL,
     "merchant_overview": reports.MERCHANT_OVERVIEW_SQL,
     "category_breakdown": reports.CATEGORY_BREAKDOWN_SQL,
+    "category_trend": reports.CATEGORY_TREND_SQL,
 }
 UNORDERED = {
     "merchant_scorecard": reports.MERCHANT_SCORECARD_SQL,
