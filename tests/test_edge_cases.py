@@ -217,3 +217,49 @@ def test_empty_inputs_flow_through_stored_steps(spark):
     assert prepared.prompts.count() == 0
     raw = spark.createDataFrame([], schemas.RAW_PAGES)
     assert pages.trim_page_sequence(raw).count() == 0
+
+
+STAGED = (
+    "domain string, title string, text string, star_rating long, date_published timestamp, "
+    "reviewer_name string, company_replied boolean, language string, has_text boolean, "
+    "scraped_at timestamp, page_number int, position int"
+)
+
+
+def test_compat_merge_takes_every_copy_of_the_first_page(spark):
+    when = dt.datetime(2024, 1, 1)
+
+    def staged(title, page, pos, name="x"):
+        return ("a", title, "t", 5, when, name, False, None, True, when, page, pos)
+
+    incoming = spark.createDataFrame(
+        [staged("p1a", 1, 1), staged("p1b", 1, 2), staged("p2", 2, 1),
+         staged("n1", 1, 3, None), staged("n2", 2, 2, None)], STAGED)
+    target = _reviews(spark, [])
+    compat = sorted(r.title for r in merge.insert_new_reviews_compat(target, incoming).collect())
+    assert compat == ["n1", "n2", "p1a", "p1b"]
+    exact = sorted(r.title for r in merge.insert_new_reviews(target, incoming).collect())
+    assert exact == ["n1", "p1a"]
+
+
+def test_batch_without_reply_is_listed(spark):
+    when = dt.datetime(2024, 1, 1)
+    batch = spark.createDataFrame(
+        [(7, 1, "d", when, "n", None, "t", 5, None, when)],
+        "batch_id long, position int, domain string, date_published timestamp, reviewer_name string, "
+        "title string, text string, star_rating long, language string, created_at timestamp",
+    )
+    none = spark.createDataFrame([], "batch_id long, response string, replied_at timestamp")
+    got = enrich.failed_batches(batch, none).collect()
+    assert [(r.batch_id, r.n_rows, r.n_replies, r.reason) for r in got] == [(7, 1, 0, "no_reply")]
+
+
+def test_card_texts(spark):
+    rows = [dict(domain="a", star_rating=None, date_published=dt.datetime(2026, 6, 5), reviewer_name=None,
+                 sentiment="negative", pain_point="Late", text="", company_replied=True)]
+    card = reports.pain_point_cards(_reviews(spark, rows)).first()
+    assert card.heading == "None/5 — None (Jun 2026)"
+    assert (card.pain_line, card.insight_line) == ("Pain point: Late", "Insight: None")
+    review = reports.review_cards(_reviews(spark, rows)).first()
+    assert (review.day_text, review.text_display, review.category_display, review.replied_display) == (
+        "05 Jun 2026", "_No review text_", "—", "Yes")
