@@ -63,6 +63,10 @@ def category_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.category_breakdown(_reviews(spark, tables_dir))
 
 
+def monthly_reply_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_reply_rate(_reviews(spark, tables_dir))
+
+
 def category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.category_trend(_reviews(spark, tables_dir))
 

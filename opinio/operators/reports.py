@@ -542,3 +542,38 @@ SELECT domain, month, category, count,
 FROM c
 ORDER BY domain, month DESC, count DESC, category
 """
+
+
+def monthly_reply_rate(reviews: DataFrame, as_of: str = AS_OF, since: str = TREND_SINCE) -> DataFrame:
+    """Per merchant and calendar month: reviews, company replies and reply rate.
+
+    Rows with non-NULL domain dated between ``since`` and ``as_of``
+    inclusive; ``reply_rate`` is 100 x replies / reviews, 1 place, half away
+    from zero.  Sorted by domain, then month descending.
+    """
+    return (
+        reviews.filter(
+            F.col("domain").isNotNull() & F.col("date_published").between(_ts(since), _ts(as_of))
+        )
+        .groupBy("domain", month_text("date_published").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("total_reviews"),
+            F.count_if(F.col("company_replied")).alias("replies"),
+        )
+        .withColumn("reply_rate", percent(F.col("replies"), F.col("total_reviews")))
+        .orderBy("domain", F.desc("month"))
+    )
+
+
+MONTHLY_REPLY_RATE_SQL = """
+SELECT domain, strftime(date_published AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) AS total_reviews,
+       count(*) FILTER (WHERE company_replied) AS replies,
+       ((2000 * count(*) FILTER (WHERE company_replied) + count(*)) // (2 * count(*))) / 10.0 AS reply_rate
+FROM reviews
+WHERE domain IS NOT NULL
+  AND date_published >= TIMESTAMPTZ '2015-01-01 00:00:00+00'
+  AND date_published <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+GROUP BY 1, 2
+ORDER BY domain, month DESC
+"""

@@ -14,6 +14,7 @@ ORDERED = {
     "merchant_overview": reports.MERCHANT_OVERVIEW_SQL,
     "category_breakdown": reports.CATEGORY_BREAKDOWN_SQL,
     "category_trend": reports.CATEGORY_TREND_SQL,
+    "monthly_reply_rate": reports.MONTHLY_REPLY_RATE_SQL,
 }
 UNORDERED = {
     "merchant_scorecard": reports.MERCHANT_SCORECARD_SQL,
