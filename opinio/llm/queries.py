@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from opinio.llm.decontaminate import benchmark_hits, is_contaminated
 from opinio.llm.host_quality import judge_documents
 from opinio.llm.licenses import scan_licenses
+from opinio.llm.line_dedup import dedup_lines
 from opinio.llm.mixing import mix_sources
 from opinio.llm.ngram_join import jaccard_components
 from opinio.llm.url_reputation import judge_urls
@@ -74,3 +75,8 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), (F.col("chunk_no") + 1).alias("n_chunks"),
     )
+
+
+def unique_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return dedup_lines(load(spark, tables, "documents").select("doc_id", "text"))

@@ -44,11 +44,12 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _POWERS: list[np.ndarray] = []
 
 
-def powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the odd hash base modulo 2**64 and their inverses."""
-    if not _POWERS:
+def word_powers(n: int = SLICE) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the odd hash base modulo 2**64, and their inverses."""
+    if not _POWERS or len(_POWERS[0]) < n:
+        _POWERS.clear()
         for base in (_BASE, pow(_BASE, -1, 2**64)):
-            steps = np.full(SLICE, base, dtype=np.uint64)
+            steps = np.full(max(n, SLICE), base, dtype=np.uint64)
             steps[0] = 1
             _POWERS.append(np.multiply.accumulate(steps))
     return _POWERS[0], _POWERS[1]
@@ -110,7 +111,7 @@ def blocks(column: pa.Array, table: np.ndarray) -> Iterator[Block]:
 
 def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash the bytes from each start to the next one; separators add nothing."""
-    up, down = powers()
+    up, down = word_powers()
     out = np.zeros(len(starts), np.uint64)
     for at in range(0, len(data), SLICE):
         part = data[at : at + SLICE]
