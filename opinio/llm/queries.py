@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from opinio.llm.decontaminate import benchmark_hits, is_contaminated
 from opinio.llm.host_quality import judge_documents
+from opinio.llm.language_spans import fit_languages, label_languages
 from opinio.llm.licenses import scan_licenses
 from opinio.llm.line_dedup import dedup_lines
 from opinio.llm.mixing import mix_sources
 from opinio.llm.ngram_join import jaccard_components
+from opinio.llm.toxicity import fit_grammar, score_toxicity
 from opinio.llm.url_reputation import judge_urls
 from opinio.llm.warc import mark_revisits, read_archives, write_archives
 from opinio.session import new_work_dir
@@ -80,3 +82,26 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
 def unique_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     return dedup_lines(load(spark, tables, "documents").select("doc_id", "text"))
+
+
+def _fold(n: int):
+    """A fixed fold of 0 to ``n`` - 1 for each document."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Main language of every document, learned on two of three folds."""
+    docs = load(spark, tables, "documents")
+    profile = fit_languages(docs.where(F.coalesce(_fold(3) != 1, F.lit(False))), F.col("doc_id"))
+    found = label_languages(docs.select("doc_id", "text"), profile)
+    return found.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned on four of five folds."""
+    docs = load(spark, tables, "documents").select("doc_id", "text")
+    grammar = fit_grammar(docs, load(spark, tables, "labels"), _fold(5) != 0)
+    return score_toxicity(docs, grammar).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
