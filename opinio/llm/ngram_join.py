@@ -12,10 +12,9 @@ similarity of at least the threshold.  The join runs in four steps:
 3. Sets sharing a prefix n-gram are compared once per pair, after the length,
    positional and suffix filters, by the exact overlap of their sets.
 4. A group of thousands of near copies would give millions of pairs that say
-   the same thing.  So each n-gram's sets are first compared with one pivot
-   each; pairs already connected are not compared again.  Pairs that stay
-   unconnected are all compared in the end, so no link between different
-   components is missed.
+   the same thing.  So each n-gram's sets are first compared with one pivot, the
+   set with the fewest edits.  Pairs connected by then are not compared again,
+   and what a set shares with its pivot rules out most of the others exactly.
 """
 
 from __future__ import annotations
@@ -30,10 +29,6 @@ from opinio.llm import words
 from opinio.llm.graph import components
 from opinio.session import materialize
 
-#: All open pairs are compared once they are no more than this many per prefix n-gram of a set,
-#: or after so many rounds of pivots.
-PAIRS_PER_MEMBER = 4
-PIVOT_ROUNDS = 4
 #: Parts of the hash space hold about this many bytes of text each.
 PART_BYTES = 24 << 20
 SEVERAL = 65535  # marks an n-gram that several documents of a block hold
@@ -164,7 +159,7 @@ def digest_documents(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest n-grams of each set that other sets share: gram, set_id, size, place."""
+    """The rarest n-grams of each set that other sets share: gram, set_id, size, lone, place."""
     grams = sets.select("set_id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     found = grams.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1")
     ordered = (
@@ -177,7 +172,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
     return ordered.select(
         "set_id", "size", "lone", F.posexplode(F.slice("shared", 1, F.col("length"))).alias("at", "g")
-    ).select(F.col("g.gram").alias("gram"), "set_id", "size", (F.col("at") + F.col("lone")).alias("place"))
+    ).select(F.col("g.gram").alias("gram"), "set_id", "size", "lone", (F.col("at") + F.col("lone")).alias("place"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -188,56 +183,84 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         " and (100 + {0}) * (least(a_place, b_place) + least(a_size - a_place, b_size - b_place))"
         " >= {0} * (a_size + b_size)".format(percent)
     ).select("a", "b").distinct()
-    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("grams").alias(f"{x}_grams"), F.col("spread").alias(f"{x}_spread"))
-    enough = "(100 + {0}) * {1} >= {0} * (size(a_grams) + size(b_grams))"
+    side = lambda x, what: sets.select(F.col("set_id").alias(x), F.size("grams").alias(f"{x}_n"), F.col(what).alias(f"{x}_{what}"))
+    enough = f"(100 + {percent}) * {{}} >= {percent} * (a_n + b_n)"
     suffix = "aggregate(zip_with(a_spread, b_spread, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
+    likely = close.join(side("a", "spread"), "a").join(side("b", "spread"), "b").where(enough.format(suffix)).select("a", "b")
     return (
-        close.join(side("a"), "a").join(side("b"), "b")
-        .where(enough.format(percent, suffix))
-        .where(enough.format(percent, "size(array_intersect(a_grams, b_grams))"))
-        .select("a", "b")
+        likely.join(side("a", "grams"), "a").join(side("b", "grams"), "b")
+        .where(enough.format("size(array_intersect(a_grams, b_grams))")).select("a", "b")
+    )
+
+
+def _compare_pivots(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare each set with the pivots of its prefix n-grams: set_id, pivot, size, shared, linked, extra.
+
+    A pivot is the set with the fewest n-grams of its own.  In a group of near
+    copies it has the fewest edits, so most others link with it.  ``extra`` are the
+    set's n-grams that the pivot lacks.
+    """
+    pivots = prefixes.groupBy("gram").agg(
+        F.count("*").alias("members"), F.min(F.struct("lone", F.xxhash64("set_id"), "set_id")).alias("first")
+    ).where("members > 1").select("gram", F.col("first.set_id").alias("pivot"))
+    met = prefixes.join(pivots, "gram").where("set_id <> pivot").select("set_id", "pivot").distinct()
+    own = sets.select("set_id", "grams")
+    shared, size = F.size(F.array_intersect("grams", "others")), F.size("grams")
+    return met.join(own, "set_id").join(own.toDF("pivot", "others"), "pivot").select(
+        "set_id", "pivot", size.alias("size"), shared.alias("shared"),
+        ((100 + percent) * shared >= percent * (size + F.size("others"))).alias("linked"),
+        F.array_except("grams", "others").alias("extra"),
+    )
+
+
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Unite the groups of linked sets (a, b)."""
+    of = lambda x: groups.select(F.col("set_id").alias(x), F.col("group").alias(f"{x}_group"))
+    merged = components(links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
+    return materialize(
+        groups.join(merged.withColumnRenamed("node", "group"), "group", "left").select("set_id", F.coalesce("label", "group").alias("group")),
+        "ngram-groups",
     )
 
 
 def _connect(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the sets that link with another one: set_id, group."""
     groups = materialize(prefixes.select("set_id", F.col("set_id").alias("group")).distinct(), "ngram-groups")
-    for turn in range(PIVOT_ROUNDS + 1):
-        members = prefixes.join(groups, "set_id")
-        spread = materialize(
-            members.groupBy("gram").agg(
-                F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").cast("double").alias("members"),
-                F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "group", "size", "place")).alias("pivot"),
-            ).where("low < high"),
-            "ngram-open",
-        )
-        held, pairs = spread.agg(F.sum("members"), F.sum(F.expr("members * (members - 1) / 2"))).first()
-        if not held:
-            break
-        one = members.select("gram", *(F.col(c).alias(f"a_{c}") for c in ("set_id", "group", "size", "place")))
-        last = turn == PIVOT_ROUNDS or pairs <= PAIRS_PER_MEMBER * held
-        if last:
-            rest = one.join(spread.select("gram"), "gram")
-            other = rest.toDF("gram", *(c.replace("a_", "b_") for c in rest.columns[1:]))
-            pairs = rest.join(other, "gram").where("a_set_id < b_set_id and a_group <> b_group")
-        else:
-            other = spread.select("gram", *(F.col(f"pivot.{c}").alias(f"b_{c}") for c in ("set_id", "group", "size", "place")))
-            pairs = one.join(other, "gram").where("a_group <> b_group")
-        pairs = pairs.select(
-            F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"),
-            "a_size", "b_size", "a_place", "b_place",
-        )
-        links = _verified(pairs, sets, percent)
-        of = lambda x: groups.select(F.col("set_id").alias(x), F.col("group").alias(f"{x}_group"))
-        merged = components(links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-        groups = materialize(
-            groups.join(merged.withColumnRenamed("node", "group"), "group", "left")
-            .select("set_id", F.coalesce("label", "group").alias("group")),
-            "ngram-groups",
-        )
-        if last:
-            break
-    return groups
+    compared = materialize(_compare_pivots(prefixes, sets, percent), "ngram-pivots")
+    groups = _merge(groups, compared.where("linked").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")))
+    # A set x that comes near its best pivot p without linking shares more with another set y than with p
+    # only if y holds one of the n-grams that p lacks.  Any other y can link with x only if it is so small
+    # that what x and p share is enough.
+    best = compared.groupBy("set_id").agg(F.max(F.struct("shared", "linked", "size", "extra")).alias("p"))
+    beside = best.where("not p.linked and 2 * p.shared >= p.size").select(
+        "set_id", F.expr(f"p.shared * (100 + {percent}) div {percent} - p.size").alias("most"), "p.size", "p.shared", "p.extra"
+    )
+    members = materialize(prefixes.join(groups, "set_id").join(beside.select("set_id", "most"), "set_id", "left"), "ngram-members")
+    still_open = members.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
+    columns = ("set_id", "group", "size", "place", "most")
+    side = lambda df, x: df.select("gram", *(F.col(c).alias(f"{x}_{c}") for c in columns))
+    rest = members.join(still_open, "gram")
+    pairs = side(rest, "a").join(side(rest, "b"), "gram").where(
+        "a_set_id < b_set_id and a_group <> b_group and b_size <= coalesce(a_most, b_size) and a_size <= coalesce(b_most, a_size)"
+    )
+    # The n-grams that the pivots lack may stand anywhere in the other set.  Of x's, rarest first, y must hold
+    # one so early that it and those after it can make up for what x doesn't share with p.
+    anywhere = groups.join(sets.select("set_id", F.size("grams").alias("size"), "grams"), "set_id").select(
+        "set_id", "group", "size", F.explode("grams").alias("gram"), F.lit(0).alias("place"), F.lit(None).cast("long").alias("most")
+    )
+    extra = beside.select("set_id", "size", "shared", F.explode("extra").alias("gram"))
+    held = anywhere.groupBy("gram").agg(F.count("*").alias("found"))
+    ranked = extra.join(held, "gram").groupBy("set_id", "size", "shared").agg(
+        F.sort_array(F.collect_list(F.struct("found", "gram"))).alias("all")
+    ).select("set_id", "size", F.lit(0).alias("place"), (F.col("shared") + F.size("all")).alias("reach"), F.posexplode("all").alias("at", "g"))
+    late = ranked.where("g.found > 1").join(groups, "set_id").select(
+        F.col("g.gram").alias("gram"), "set_id", "group", "size", "place", F.expr(f"(reach - at) * (100 + {percent}) div {percent} - size").alias("most")
+    )
+    more = side(late, "a").join(side(anywhere, "b"), "gram").where("a_group <> b_group and b_size <= a_most")
+    found = pairs.unionByName(more).select(
+        F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"), "a_size", "b_size", "a_place", "b_place"
+    )
+    return _merge(groups, _verified(found, sets, percent))
 
 
 def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
