@@ -15,7 +15,7 @@ from pyspark.sql import Column, functions as F
 
 ISO_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 _LAYOUT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"

@@ -45,16 +45,18 @@ def audit_and_repair(reviews: DataFrame, work_dir: str, as_of: str = quality.AS_
     return AuditResult(before=before, after=after, repaired=repaired, repaired_path=repaired_path)
 
 
-def repair_fixpoint(reviews: DataFrame, work_dir: str, max_passes: int = 10) -> tuple[DataFrame, int]:
+def repair_fixpoint(reviews: DataFrame, work_dir: str) -> tuple[DataFrame, int]:
     """Repeat the repair until a pass changes nothing; return the table and pass count.
 
-    Each pass is stored; the check for the next pass is one aggregation that
-    counts rows a further pass would change, so no pair of tables is diffed.
+    The pass that changes nothing counts too, so a clean table takes one.  One
+    aggregation counts the rows a pass would change, so no pair of tables is
+    diffed.
     """
-    current = reviews
-    for n in range(1, max_passes + 1):
-        current = store_repaired(current, f"{work_dir}/pass_{n}")
-        pending = current.agg(quality.rows_changed_by_repair(current).alias("n")).first()["n"]
-        if pending == 0:
-            return current, n + 1
-    raise RuntimeError(f"repair did not settle within {max_passes} passes")
+    current, n = reviews, 1
+    while True:
+        changed = current.agg(quality.rows_changed_by_repair(current).alias("n")).first()["n"]
+        if changed or n == 1:
+            current = store_repaired(current, f"{work_dir}/pass_{n}")
+        if not changed:
+            return current, n
+        n += 1

@@ -35,9 +35,10 @@ def prepare(reviews: DataFrame, work_dir: str, instructions: str = enrich.INSTRU
 
 
 def call_model(prompts: DataFrame, model: Callable[[str], str], work_dir: str,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None,
+               min_interval_s: float = 0.0) -> DataFrame:
     """Call the model once per prompt and store the raw replies."""
-    return store_table(enrich.run_model(prompts, model, partitions), f"{work_dir}/replies")
+    return store_table(enrich.run_model(prompts, model, partitions, min_interval_s), f"{work_dir}/replies")
 
 
 def apply(reviews: DataFrame, batches: DataFrame, replies: DataFrame, work_dir: str) -> DataFrame:
@@ -56,15 +57,15 @@ def resume(reviews: DataFrame, batches: DataFrame, replies: DataFrame,
 
 
 def run(reviews: DataFrame, model: Callable[[str], str], work_dir: str,
-        partitions: int | None = None) -> DataFrame:
+        partitions: int | None = None, min_interval_s: float = 0.0) -> DataFrame:
     """Label all pending reviews end to end; return the stored updated table."""
     prepared = prepare(reviews, work_dir)
-    replies = call_model(prepared.prompts, model, work_dir, partitions)
+    replies = call_model(prepared.prompts, model, work_dir, partitions, min_interval_s)
     return apply(reviews, prepared.batches, replies, work_dir)
 
 
 def until_settled(reviews: DataFrame, model: Callable[[str], str], work_dir: str,
-                  max_rounds: int = 10, partitions: int | None = None) -> tuple[DataFrame, int]:
+                  partitions: int | None = None, min_interval_s: float = 0.0) -> tuple[DataFrame, int]:
     """Repeat rounds until nothing is pending or a round labels nothing.
 
     Each round re-batches what is still pending, so reviews of failed
@@ -73,9 +74,9 @@ def until_settled(reviews: DataFrame, model: Callable[[str], str], work_dir: str
     current = reviews
     rounds = 0
     pending = enrich.pending_reviews(current, sort=False).count()
-    while pending and rounds < max_rounds:
+    while pending:
         rounds += 1
-        current = run(current, model, f"{work_dir}/round_{rounds}", partitions)
+        current = run(current, model, f"{work_dir}/round_{rounds}", partitions, min_interval_s)
         still = enrich.pending_reviews(current, sort=False).count()
         if still == pending:
             break

@@ -91,8 +91,9 @@ class ReviewStore:
         The month list is bounded by the calendar span of the incoming rows.
         """
         bounds = incoming.filter(F.col("date_published").isNotNull()).agg(
-            F.min("date_published").alias("lo"),
-            F.max("date_published").alias("hi"),
+            # As numbers: Python's datetimes lack years 0 and 10000, which offsets can lead to.
+            F.min(F.unix_micros("date_published")).alias("lo"),
+            F.max(F.unix_micros("date_published")).alias("hi"),
             F.collect_set(F.date_format("date_published", "yyyy-MM")).alias("months"),
         ).first()
         empty = self.spark.createDataFrame([], schemas.REVIEWS).select(*schemas.REVIEW_KEY)
@@ -101,7 +102,9 @@ class ReviewStore:
         frames = []
         if self.base is not None:
             frames.append(
-                self.base.filter(F.col("date_published").between(bounds["lo"], bounds["hi"]))
+                self.base.filter(F.col("date_published").between(
+                    F.timestamp_micros(F.lit(bounds["lo"])), F.timestamp_micros(F.lit(bounds["hi"]))
+                ))
                 .select(*schemas.REVIEW_KEY)
             )
         parts = self.committed_parts()
@@ -121,6 +124,3 @@ class ReviewStore:
             *schemas.REVIEW_COLUMNS
         )
 
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1)).alias("n")).first()["n"]

@@ -1,7 +1,7 @@
 """Declared schemas of the stored tables and the staging loads."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField,
+    BooleanType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -51,7 +51,6 @@ CATEGORIES = [
 
 # One label object of a model reply.
 LABEL_OBJECT = StructType([StructField(c, StringType()) for c in LABEL_COLUMNS])
-LABEL_ARRAY = ArrayType(LABEL_OBJECT)
 
 RAW_PAGES = StructType([
     StructField("crawl_id", LongType()),
@@ -61,9 +60,3 @@ RAW_PAGES = StructType([
     StructField("html", StringType()),
     StructField("fetched_at", TimestampType()),
 ])
-
-MODEL_REPLIES = StructType([
-    StructField("batch_id", LongType()),
-    StructField("response", StringType()),
-    StructField("replied_at", TimestampType()),
-])

@@ -21,7 +21,8 @@ from opinio.functions import strip_ws
 from opinio.functions.text import strip_sql as _strip
 
 # One field after a leading comma: a quoted field or a run of non-commas.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive quantifiers keep long fields off the matcher's stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 TEXT_COLUMNS = ["domain", "company_name", "industry", "country"]
 INT_COLUMNS = ["employee_count", "year_founded"]

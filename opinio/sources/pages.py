@@ -70,9 +70,10 @@ def page_marks(keys: DataFrame) -> DataFrame:
 
     Each present page marks itself and its successor; a number that is only
     wanted is a gap.  One aggregation on the composite key, with partial
-    aggregation, so even one huge crawl spreads over many tasks.
+    aggregation, so even one huge crawl spreads over many tasks.  Page numbers
+    below 1 belong to no crawl and are left out.
     """
-    marks = keys.select(
+    marks = keys.filter("page_number >= 1").select(
         "crawl_id",
         F.explode(F.array(
             F.struct(F.col("page_number").alias("q"), F.lit(True).alias("present"),
@@ -140,9 +141,14 @@ def trim_page_sequence(raw_pages: DataFrame) -> DataFrame:
 
 
 def page_review_texts(payload) -> F.Column:
-    """The raw JSON texts of the review array of a payload, NULL when absent."""
+    """The raw JSON texts of the review array of a payload, NULL when absent.
+
+    The parser stops after the first value, so the payload is read inside an
+    array, which text after its object breaks.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, PAGE_SCHEMA)["props"]["pageProps"]["reviews"]
+    page = F.get(F.from_json(F.concat(F.lit("["), p, F.lit("]")), f"array<{PAGE_SCHEMA}>"), F.lit(0))
+    return F.when(p.rlike(r"\}[ \t\r\n]*\z"), page["props"]["pageProps"]["reviews"])
 
 
 REVIEW_FIELDS = ["rating_json", "title", "text", "published", "display_name", "has_reply"]
@@ -229,7 +235,7 @@ latest AS (
     row_number() OVER (PARTITION BY crawl_id ORDER BY page_number) AS seq,
     bool_or(payload IS NULL OR regexp_matches(payload, '^[ \\t\\r\\n]*\\{{[ \\t\\r\\n]*\\}}[ \\t\\r\\n]*$'))
       OVER (PARTITION BY crawl_id ORDER BY page_number ROWS UNBOUNDED PRECEDING) AS ended
-  FROM with_payload
+  FROM with_payload WHERE page_number >= 1
 ), kept AS (
   SELECT crawl_id, domain, page_number, fetched_at, payload FROM marked
   WHERE seq = page_number AND NOT ended

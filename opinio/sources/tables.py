@@ -46,15 +46,18 @@ def _micros_timestamps(spark: SparkSession) -> None:
 def write_reviews(reviews: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store reviews partitioned by month of publication.
 
-    Rows are range-partitioned on (month, domain, rating) so a busy month is
-    spread over many tasks, and sorted within each task so Parquet min/max
-    statistics cluster by domain and rating.
+    Rows are range-partitioned on (month, domain, rating) and then by date and a
+    hash of the review, so even one merchant's busy month is spread over many
+    tasks, and sorted within each task so Parquet min/max statistics cluster by
+    domain and rating.
     """
     spark = reviews.sparkSession
     _micros_timestamps(spark)
     staged = as_reviews(reviews).withColumn("published_month", month_text("date_published"))
     (
-        staged.repartitionByRange("published_month", "domain", "star_rating")
+        staged.repartitionByRange(
+            "published_month", "domain", "star_rating", "date_published", F.xxhash64("reviewer_name", "title", "text")
+        )
         .sortWithinPartitions("published_month", "domain", "star_rating")
         .write.mode(mode)
         .partitionBy("published_month")

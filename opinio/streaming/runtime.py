@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+def _file_stream(spark: SparkSession, schema: StructType, files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema)
+    return reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of stored table ``name`` from a folder of tables."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(tables_dir)
-    )
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the stored table ``name`` from a folder of tables: a folder of part files or a single file."""
+    reader = _file_stream(spark, schema, files_per_trigger)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{tables_dir}/{name}.parquet")
+    # A file stream reads folders only, so a single file is picked by its name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def folder_stream(spark: SparkSession, path: str, schema: StructType,
-                  files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of one folder, a few files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of one folder."""
+    return _file_stream(spark, schema, files_per_trigger).parquet(path)
 
 
 def epoch_log_writer(path: str):
