@@ -4,6 +4,10 @@
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet.  ``python -m opinio --list`` names every job.
+
+    python -m opinio --upload-leads FILE.csv LEADS_TABLE
+
+appends a lead file to a stored leads table.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from opinio import jobs
+from opinio.sources.leads import upload_csv
 
 
 def available() -> dict:
@@ -30,7 +35,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--upload-leads", nargs=2, metavar=("CSV", "TABLE"))
     args = parser.parse_args(argv)
+    if args.upload_leads:
+        table = upload_csv(SparkSession.builder.appName("opinio-upload-leads").getOrCreate(), *args.upload_leads)
+        print(f"{table.count()} leads stored")
+        return
     registry = available()
     if args.list or not args.job:
         print("\n".join(sorted(registry)))

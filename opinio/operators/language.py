@@ -13,10 +13,10 @@ stored as integers (millionths) so scores are exact sums and the same inputs
 always give the same codes; ties go to the smaller code.
 
 Scoring explodes the features of each text where the rows already are, joins
-them to the profile table (broadcast only when its row count is checked to
-be small, a shuffle join otherwise), sums the weights per text and language
-with partial aggregation, keeps the best language per text, and joins that
-one small row per text back: the texts themselves cross the network once.
+them to one profile row per feature that holds the weights of all languages
+(broadcast only when the row count is checked to be small, a shuffle join
+otherwise), sums the weights per text with partial aggregation, picks the best
+language, and joins that one small row per text back: the texts themselves cross the network once.
 Texts are scored whole.
 """
 
@@ -86,14 +86,15 @@ def detect_language(df: DataFrame, profiles: DataFrame, key_cols: list[str],
     text = F.col(text_col)
     eligible = df.filter(text.isNotNull() & (F.length(text) > MIN_CHARS))
     feats = eligible.select(*key_cols, F.explode(text_features(text)).alias("feature"))
-    scored = (
-        feats.join(_profile_side(profiles), "feature")
-        .groupBy(*key_cols, "lang")
-        .agg(F.sum("weight").alias("score"))
-    )
-    best = scored.groupBy(*key_cols).agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), F.col("lang").alias("lang"))).alias("_b")
-    ).select(*key_cols, F.col("_b.lang").alias(out_col))
+    # One row per language reaches the driver.
+    langs = [r[0] for r in profiles.select("lang").distinct().orderBy("lang").collect()]
+    if not langs:
+        return df.withColumn(out_col, F.lit(None).cast("string"))
+    weights = {f"_w{i}": F.sum(F.when(F.col("lang") == lang, F.col("weight"))) for i, lang in enumerate(langs)}
+    by_feature = profiles.groupBy("feature").agg(*(w.alias(c) for c, w in weights.items()))
+    scored = feats.join(_profile_side(by_feature), "feature").groupBy(*key_cols).agg(*(F.sum(c).alias(c) for c in weights))
+    scores = F.array(*(F.struct((-F.col(c)).alias("neg"), F.lit(lang).alias("lang")) for c, lang in zip(weights, langs)))
+    best = scored.select(*key_cols, F.array_min(F.filter(scores, lambda s: s["neg"].isNotNull()))["lang"].alias(out_col))
     return df.join(best, key_cols, "left")
 
 

@@ -228,8 +228,8 @@ FROM (
 def merge_labels(target: DataFrame, labels: DataFrame, compat: bool = False) -> DataFrame:
     """Update-only merge: unlabelled matching rows take all four labels together.
 
-    Only rows whose sentiment is NULL can change, so only they are joined;
-    labelled rows pass through without a shuffle.  Labels are first reduced
+    Only rows whose sentiment is NULL and whose domain and date are known can
+    change, so only they are joined; all others pass through without a shuffle.  Labels are first reduced
     to one row per key, so the left join never multiplies rows; a matched
     row takes the label row's four values, NULLs included.
     """
@@ -244,8 +244,9 @@ def merge_labels(target: DataFrame, labels: DataFrame, compat: bool = False) ->
         cond = cond & (F.col("reviewer_name") == F.col("_l_reviewer_name"))
     else:
         cond = cond & F.col("reviewer_name").eqNullSafe(F.col("_l_reviewer_name"))
-    done = target.filter(F.col("sentiment").isNotNull())
-    open_rows = target.filter(F.col("sentiment").isNull())
+    can_match = F.expr("sentiment is null and domain is not null and date_published is not null")
+    done = target.filter(~can_match)
+    open_rows = target.filter(can_match)
     joined = open_rows.join(best, cond, "left")
     take = F.coalesce(F.col("_matched"), F.lit(False))
     out = []

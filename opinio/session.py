@@ -24,6 +24,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Read JSON objects that repeat a field name instead of refusing them; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, created for local runs."""
     root = spark.conf.get("spark.checkpoint.dir", None)

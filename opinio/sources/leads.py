@@ -14,7 +14,9 @@ accepted file is appended whole and a rejected one not at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from opinio import schemas
 from opinio.functions import strip_ws
@@ -43,6 +45,19 @@ def split_csv_line(line) -> Column:
     return F.transform(raw, unquote)
 
 
+def _typed_columns(field: Callable[[str], Column]) -> list[Column]:
+    """The lead columns and ``error`` from the text ``field`` gives for each column name."""
+    cols = [F.coalesce(strip_ws(field(c)), F.lit("")).alias(c) for c in TEXT_COLUMNS]
+    bad = F.lit(False)
+    for c in INT_COLUMNS:
+        text = strip_ws(field(c))
+        blank = text.isNull() | (text == "")
+        good = text.rlike(INTEGER_TEXT) & text.try_cast("long").isNotNull()
+        cols.append(F.when(~blank & good, text.try_cast("long")).alias(c))
+        bad = bad | (~blank & ~F.coalesce(good, F.lit(False)))
+    return [*cols, F.when(bad, F.lit("bad_integer")).alias("error")]
+
+
 def parse_lead_files(lead_files: DataFrame) -> DataFrame:
     """Typed lead rows by header name, with ``error`` marking bad integers."""
     fields = lead_files.select("file_name", "line_no", "line", split_csv_line("line").alias("fields"))
@@ -56,21 +71,7 @@ def parse_lead_files(lead_files: DataFrame) -> DataFrame:
         idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
         return F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
 
-    cols = {c: F.coalesce(strip_ws(field(c)), F.lit("")) for c in TEXT_COLUMNS}
-    ints = {}
-    bad = F.lit(False)
-    for c in INT_COLUMNS:
-        text = strip_ws(field(c))
-        blank = text.isNull() | (text == "")
-        good = text.rlike(INTEGER_TEXT) & text.try_cast("long").isNotNull()
-        ints[c] = F.when(~blank & good, text.try_cast("long"))
-        bad = bad | (~blank & ~F.coalesce(good, F.lit(False)))
-    return bound.select(
-        "file_name", "line_no",
-        *[cols[c].alias(c) for c in TEXT_COLUMNS],
-        *[ints[c].alias(c) for c in INT_COLUMNS],
-        F.when(bad, F.lit("bad_integer")).alias("error"),
-    )
+    return bound.select("file_name", "line_no", *_typed_columns(field))
 
 
 def file_outcomes(lead_files: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -106,6 +107,25 @@ def append_leads(leads: DataFrame, new_rows: DataFrame) -> DataFrame:
     return leads.select(*schemas.LEAD_COLUMNS).unionByName(new_rows.select(*schemas.LEAD_COLUMNS))
 
 
+def upload_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Append the leads of the CSV at ``path`` to the stored leads table ``target``; return that table.
+
+    The first line names the columns in any order; each record is one line.
+    A file without data lines, or with a count that isn't a whole number,
+    raises ``ValueError`` and adds nothing.
+    """
+    lines = spark.read.csv(path, header=True, quote='"', escape='"')
+    lines = lines.toDF(*(c.strip() for c in lines.columns))
+    parsed = lines.select(*_typed_columns(lambda c: F.col(c) if c in lines.columns else F.lit(None).cast("string")))
+    n_lines, n_bad = parsed.agg(F.count("*"), F.count("error")).first()
+    if not n_lines:
+        raise ValueError(f"{path} holds no leads")
+    if n_bad:
+        raise ValueError(f"{n_bad} lines of {path} hold a count that is not a whole number")
+    parsed.select(*schemas.LEAD_COLUMNS).write.mode("append").parquet(target)
+    return spark.read.schema(schemas.LEADS).parquet(target)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over a ``lead_files`` view (and ``leads`` for appends).
 

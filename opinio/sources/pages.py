@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from opinio.session import materialize
+from opinio.session import allow_repeated_fields, materialize
 
 
 # The start of the opening tag of the element that holds the page data.
@@ -151,6 +151,13 @@ def page_review_texts(payload) -> F.Column:
     return F.when(p.rlike(r"\}[ \t\r\n]*\z"), page["props"]["pageProps"]["reviews"])
 
 
+def _element_json(text, value) -> F.Column:
+    """An element's JSON text; ``text`` lacks the quotes of strings and is NULL for null."""
+    return F.when(F.is_variant_null(value), F.lit("null")).when(
+        F.schema_of_variant(value) == "STRING", F.to_json(value)
+    ).otherwise(text)
+
+
 REVIEW_FIELDS = ["rating_json", "title", "text", "published", "display_name", "has_reply"]
 
 
@@ -186,15 +193,17 @@ def review_fields(review_json, parsed=None) -> dict[str, F.Column]:
 def explode_page_reviews(pages: DataFrame) -> DataFrame:
     """One row per element of ``props.pageProps.reviews`` of each kept page.
 
-    Each element is parsed into a VARIANT inside the generator (an array
-    ``transform`` ahead of ``posexplode``), so the parse happens once per
-    element even when later filters and projections read several fields.
+    The payload is parsed into VARIANTs inside the generator (ahead of
+    ``posexplode``), so the parse happens once per page even when later
+    filters and projections read several fields.
     """
+    allow_repeated_fields(pages.sparkSession)
+    values = F.try_variant_get(F.try_parse_json("payload"), "$.props.pageProps.reviews", "array<variant>")
     elems = pages.select(
         "crawl_id", "domain", "page_number", "fetched_at",
         F.posexplode(F.transform(
-            page_review_texts("payload"),
-            lambda e: F.struct(e.alias("review_json"), F.try_parse_json(e).alias("v")),
+            F.arrays_zip(page_review_texts("payload").alias("text"), values.alias("v")),
+            lambda e: F.struct(_element_json(e["text"], e["v"]).alias("review_json"), e["v"].alias("v")),
         )).alias("_pos", "_r"),
     )
     fields = review_fields(F.col("_r.review_json"), F.col("_r.v"))

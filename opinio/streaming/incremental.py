@@ -22,6 +22,7 @@ from opinio.operators.reports import AS_OF, TREND_SINCE
 from opinio.operators.validation import review_accepted
 from opinio.plans import ingest
 from opinio.plans.store import ReviewStore
+from opinio.session import allow_repeated_fields
 from opinio.sources import pages
 from opinio.sources.tables import add_label_columns
 from opinio.streaming.runtime import drain, latest_state, read_log
@@ -63,6 +64,7 @@ def ingest_stats(stream: DataFrame, work_dir: str) -> DataFrame:
     that small state once drained.
     """
     spark = stream.sparkSession
+    allow_repeated_fields(spark)
     elements = pages.page_review_texts("payload")
     per_row = stream.select(
         "crawl_id", "domain", "page_number", "html",
@@ -71,8 +73,8 @@ def ingest_stats(stream: DataFrame, work_dir: str) -> DataFrame:
     ).select(
         "crawl_id", "domain", "page_number", "neg_fetched", "html",
         pages.ends_sequence("payload").alias("ends"),
-        F.coalesce(F.size(elements), F.lit(0)).alias("n_reviews"),
-        F.coalesce(F.size(F.filter(elements, review_accepted)), F.lit(0)).alias("n_accepted"),
+        F.coalesce(F.array_size(elements), F.lit(0)).alias("n_reviews"),
+        F.coalesce(F.array_size(F.filter(elements, review_accepted)), F.lit(0)).alias("n_accepted"),
     )
     state = per_row.groupBy("crawl_id", "page_number").agg(
         F.min(F.struct("neg_fetched", "html", "domain", "ends", "n_reviews", "n_accepted")).alias("s")

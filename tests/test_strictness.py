@@ -104,3 +104,40 @@ def test_stream_reads_a_table_of_part_files(spark):
     rows.repartition(4).write.parquet(f"{folder}/reviews.parquet")
     schema = drain(table_stream(spark, folder, "reviews", schemas.REVIEWS), f"{folder}/log", f"{folder}/mark")
     assert read_log(spark, f"{folder}/log", schema).count() == 40
+
+
+@pytest.mark.parametrize("value, text", [("5.0", "5.0"), ("7", "7"), ("true", "true"), ("null", None), ('{"a": 1.0}', '{"a":1.0}'), ('" x "', " x ")])
+def test_label_values_keep_their_json_text(spark, value, text):
+    df = spark.createDataFrame([(1, f'[{{"sentiment": "positive", "insight": {value}}}, "word", null]', None)], enrich.REPLY_SCHEMA)
+    rows = enrich.parse_replies(df).orderBy("element").collect()
+    assert [(r.element, r.sentiment, r.insight) for r in rows] == [(1, "positive", text), (2, None, None), (3, None, None)]
+
+
+def test_repeated_field_names_lose_nothing(spark):
+    df = spark.createDataFrame([(1, '[{"sentiment": "neutral", "sentiment": "positive"}]', None)], enrich.REPLY_SCHEMA)
+    assert [r.sentiment for r in enrich.parse_replies(df).collect()] == ["positive"]
+
+
+def test_page_elements_are_kept_as_json(spark):
+    elements = ['{"rating": 5, "title": "a", "title": "b"}', '"abc"', "null", "7", '{"rating": 5.0}']
+    payload = '{"props": {"pageProps": {"reviews": [' + ", ".join(elements) + "]}}}"
+    page = spark.createDataFrame(
+        [(1, "a.example", 1, dt.datetime(2024, 5, 1), payload)], "crawl_id long, domain string, page_number int, fetched_at timestamp, payload string"
+    )
+    rows = pages.explode_page_reviews(page).orderBy("position").collect()
+    assert [(r.rating_json, r.title) for r in rows] == [("5", "b"), (None, None), (None, None), (None, None), ("5.0", None)]
+    assert [json.loads(r.review_json) for r in rows] == [json.loads(e) for e in elements]
+
+
+def test_csv_upload_adds_whole_files_to_a_lasting_table(spark, tmp_path):
+    table, header = str(tmp_path / "leads"), "company_name, domain,employee_count\n"
+    files = {"good": '"Shop, ""A""",a.example, 12 \n', "more": "B,b.example,\n", "bad": "C,c.example,3\nD,d.example,many\n", "empty": ""}
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text(header + lines)
+    leads.upload_csv(spark, str(tmp_path / "good.csv"), table)
+    for name in ("bad", "empty"):
+        with pytest.raises(ValueError):
+            leads.upload_csv(spark, str(tmp_path / f"{name}.csv"), table)
+    leads.upload_csv(spark, str(tmp_path / "more.csv"), table)
+    stored = spark.read.parquet(table).orderBy("domain").select("domain", "company_name", "industry", "employee_count").collect()
+    assert [tuple(r) for r in stored] == [("a.example", 'Shop, "A"', "", 12), ("b.example", "B", "", None)]
