@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from opinio.llm.beta import fold_ascii, lower_bound, posterior, prior_strength
+from opinio.session import materialize
 
 #: Words in a url that mark a page as failed.
 BAD_URL_WORDS = ("adult", "ads", "bets", "betting", "casino", "payday", "pills", "poker", "porn", "spam", "xxx")
@@ -59,9 +60,10 @@ def host_reputation(pages: DataFrame, z: float = 1.64, limit: float = 0.5) -> Da
     """
     label = F.substring_index("host", ".", -2)
     suffix = F.when(label.isin(*LONG_SUFFIXES), label).otherwise(F.substring_index("host", ".", -1))
+    # Stored, as each level reads the counts several times and the pages are costly to label.
+    counts = materialize(pages.groupBy("host").agg(F.count("failed").alias("n"), F.count_if("failed").alias("failed")), "host-counts")
     hosts = (
-        pages.groupBy("host").agg(F.count("failed").alias("n"), F.count_if("failed").alias("failed"))
-        .withColumn("suffix", suffix)
+        counts.withColumn("suffix", suffix)
         .withColumn("domain", F.when(label.isin(*LONG_SUFFIXES), F.substring_index("host", ".", -3)).otherwise(label))
     )
     levels = {
