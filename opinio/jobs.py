@@ -303,7 +303,7 @@ def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label the stored batches with the rule-based model; store the replies."""
     prompts = enrich.render_prompts(_batches(spark, tables_dir))
-    return enrichment.call_model(prompts, enrich.rule_based_model, new_work_dir(spark, "model"))
+    return enrichment.call_model(prompts, enrich.rule_based_model, new_work_dir(spark, "model")).drop("error")
 
 
 def parse_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,13 +397,14 @@ def review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest with a run stopped before its commit, then resumed and repeated.
 
-    The stopped run's files stay invisible; the resumed run inserts every
-    new key once; a further run must insert nothing.  Returns the final table.
+    The stopped run's rows stay invisible; the resumed run goes on from its
+    stored candidates and inserts every new key once; a further run must insert
+    nothing.  Returns the final table.
     """
     work, store, raw, profiles = _ingest_inputs(spark, tables_dir)
-    ingest.ingest(raw, profiles, store, f"{work}/attempt_1", commit=False)
-    ingest.ingest(raw, profiles, store, f"{work}/attempt_2")
-    again = ingest.ingest(raw, profiles, store, f"{work}/attempt_3").inserted
+    ingest.ingest(raw, profiles, store, work, commit=False)
+    ingest.ingest(raw, profiles, store, work)
+    again = ingest.ingest(raw, profiles, store, work).inserted
     if not again.isEmpty():
         raise RuntimeError("a repeated ingest inserted rows")
     return store.read()

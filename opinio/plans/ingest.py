@@ -14,6 +14,7 @@ minus stored", a repeated run after a committed one inserts nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
@@ -23,7 +24,7 @@ from opinio.operators import language, validation
 from opinio.operators.reports import MERCHANT_OVERVIEW_SQL
 from opinio.operators.validation import CHECKED_CTE, clean_sql
 from opinio.operators.merge import first_per_key, key_match
-from opinio.plans.store import ReviewStore
+from opinio.plans.store import ReviewStore, committed_folders
 from opinio.session import store_table
 from opinio.sources import pages
 from opinio.sources.tables import add_label_columns
@@ -75,14 +76,23 @@ def ingest(raw_pages: DataFrame, profiles: DataFrame, store: ReviewStore, work_d
            commit: bool = True) -> IngestRun:
     """Insert the unseen reviews of ``raw_pages`` into ``store``.
 
+    ``work_dir`` belongs to one input.  A run on it after a stop goes on from
+    the candidates, if the stopped run had stored them: pages are then not
+    parsed again.
+
     With ``commit=False`` the rows are written but the part is left without
     its commit marker, as a run stopped before committing leaves it;
     readers ignore it.
     """
-    candidates, rejected, stats = incoming_reviews(raw_pages, profiles, work_dir)
-    rejected.write.parquet(f"{work_dir}/rejected_page_reviews")
-    stats.write.parquet(f"{work_dir}/ingest_stats")
-    candidates = store_table(candidates, f"{work_dir}/candidates")
+    finished = committed_folders(store.spark, f"{work_dir}/candidates")
+    if finished:
+        candidates = store.spark.read.schema(schemas.REVIEWS).parquet(finished[0])
+    else:
+        run = uuid.uuid4().hex
+        candidates, rejected, stats = incoming_reviews(raw_pages, profiles, f"{work_dir}/{run}")
+        rejected.write.parquet(f"{work_dir}/{run}/rejected_page_reviews")
+        stats.write.parquet(f"{work_dir}/{run}/ingest_stats")
+        candidates = store_table(candidates, f"{work_dir}/candidates/{run}")
     inserted = unseen_reviews(candidates, store)
     part = store.append(inserted, "ingest") if commit else store.append_uncommitted(inserted, "ingest")
     return IngestRun(store.read_part(part), part)

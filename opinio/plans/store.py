@@ -24,6 +24,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders directly below ``root`` whose write job committed, sorted."""
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(p.toString() for p in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 class ReviewStore:
     """Reviews stored as ``base`` (any DataFrame) plus parts under ``root``."""
 
@@ -33,15 +42,7 @@ class ReviewStore:
         self.base = base
 
     def committed_parts(self) -> list[str]:
-        fs, root, jvm = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return []
-        parts = []
-        for status in fs.listStatus(root):
-            path = status.getPath()
-            if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-                parts.append(path.toString())
-        return sorted(parts)
+        return committed_folders(self.spark, self.root)
 
     def appended(self) -> DataFrame | None:
         parts = self.committed_parts()
@@ -74,11 +75,11 @@ class ReviewStore:
     def append_uncommitted(self, rows: DataFrame, tag: str = "part") -> str:
         """Write ``rows`` as a part that never commits (the state a stopped run leaves).
 
-        The files land inside the part folder, whose own commit marker is
-        never written, so readers skip the part.
+        The files land where running tasks keep theirs, and the part's commit
+        marker is never written, so readers skip the part.
         """
         path = f"{self.root}/{tag}-{uuid.uuid4().hex}"
-        write_reviews(rows, f"{path}/_attempt")
+        write_reviews(rows, f"{path}/_temporary/0")
         return path
 
     def keys_near(self, incoming: DataFrame) -> DataFrame:

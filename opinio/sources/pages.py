@@ -105,28 +105,24 @@ def crawl_cutoffs(marks: DataFrame) -> DataFrame:
     )
 
 
-def kept_page_keys(keys: DataFrame) -> DataFrame:
-    """The (crawl_id, page_number) pairs a page-by-page fetch would have kept.
+def kept_pages(pages: DataFrame) -> DataFrame:
+    """The rows of ``pages`` that a page-by-page fetch would have kept.
 
-    ``keys`` holds crawl_id, page_number and ends, one row per page.
+    ``pages`` holds crawl_id, page_number and ends, one row per page; other
+    columns are carried along.  The side joined has one row per crawl.
     """
-    marks = page_marks(keys)
-    return (
-        marks.filter(F.col("present"))
-        .join(crawl_cutoffs(marks), "crawl_id")
-        .filter((F.col("q") >= 1) & (F.col("q") < F.col("cutoff")))
-        .select("crawl_id", F.col("q").alias("page_number"))
-    )
+    cutoffs = crawl_cutoffs(page_marks(pages.select("crawl_id", "page_number", "ends")))
+    return pages.join(cutoffs, "crawl_id").filter(
+        (F.col("page_number") >= 1) & (F.col("page_number") < F.col("cutoff"))
+    ).drop("cutoff")
 
 
 def trim_page_sequence(raw_pages: DataFrame) -> DataFrame:
     """Per crawl, the pages from 1 up to (excluding) the first ending page.
 
-    Each page's latest fetch is picked once (the only shuffle of page
-    bodies) and stored with its payload; the kept keys come from a read of
-    the narrow columns of that table, and the payloads are semi-joined to
-    them on (crawl_id, page_number), which adaptive execution broadcasts
-    when the keys are small.
+    Each page's latest fetch is picked once and stored with its payload.  The
+    cutoffs come from a read of the narrow columns of that table and hold one
+    row per crawl, which adaptive execution broadcasts while they are small.
     """
     latest = materialize(
         extract_payload(latest_fetches(raw_pages))
@@ -134,10 +130,7 @@ def trim_page_sequence(raw_pages: DataFrame) -> DataFrame:
         .drop("status_code"),
         "latest-pages",
     )
-    kept = kept_page_keys(latest.select("crawl_id", "page_number", "ends"))
-    return latest.join(kept, ["crawl_id", "page_number"], "left_semi").select(
-        "crawl_id", "domain", "page_number", "fetched_at", "payload"
-    )
+    return kept_pages(latest).select("crawl_id", "domain", "page_number", "fetched_at", "payload")
 
 
 def page_review_texts(payload) -> F.Column:

@@ -1,19 +1,18 @@
 """Streaming jobs over stored tables read as file streams.
 
-* monthly trend and ingest stats keep their running aggregates in the
-  state store (update mode) and log each micro-batch's changed groups; the
-  latest logged row per group is its final value.
-* staged inserts keep, per review key, the first incoming row by page and
-  position in the state store; replies keep, per batch, the earliest usable
-  reply.  Both finish with the same merge as their batch jobs.
-* page ingest logs the fetched page rows durably, epoch by epoch, and runs
-  the batch ingest over the log once drained: whether a page is kept depends
-  on every page of its crawl, which only the complete log can tell.
+* the monthly trend keeps its running counts in the state store (update mode)
+  and logs each micro-batch's changed groups; the latest logged row per group
+  is its final value.  Replies keep, per batch, the earliest usable one.
+* ingest stats, staged inserts and page ingest keep no state: they log their
+  rows durably, epoch by epoch, and finish with a batch step over the log.
+  Whether a page is kept depends on every page of its crawl, which only the
+  complete log can tell.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from opinio import schemas
 from opinio.functions import month_text, rounded_ratio
@@ -22,11 +21,14 @@ from opinio.operators.reports import AS_OF, TREND_SINCE
 from opinio.operators.validation import review_accepted
 from opinio.plans import ingest
 from opinio.plans.store import ReviewStore
-from opinio.session import allow_repeated_fields
+from opinio.session import allow_repeated_fields, materialize
 from opinio.sources import pages
 from opinio.sources.tables import add_label_columns
 from opinio.streaming.runtime import drain, latest_state, read_log
 
+# Staged reviews as the stream logs them.
+STAGED = StructType([*schemas.REVIEW_CORE.fields, StructField("page_number", IntegerType()), StructField("position", IntegerType())])
+
 
 def _ts(text: str):
     return F.to_timestamp(F.lit(text))
@@ -59,9 +61,9 @@ def ingest_stats(stream: DataFrame, work_dir: str) -> DataFrame:
     """Per domain: pages kept, reviews accepted and skipped, from streamed pages.
 
     Each fetched row is summarised on arrival (payload end marker, accepted
-    and total reviews, all computed per row with array functions); the state
-    keeps per (crawl, page) the latest fetch's summary.  Trimming runs on
-    that small state once drained.
+    and total reviews, all computed per row with array functions) and logged,
+    so the stream keeps no state.  Once drained, each page's latest fetch is
+    picked from the log, and trimming runs on these small rows.
     """
     spark = stream.sparkSession
     allow_repeated_fields(spark)
@@ -76,14 +78,16 @@ def ingest_stats(stream: DataFrame, work_dir: str) -> DataFrame:
         F.coalesce(F.array_size(elements), F.lit(0)).alias("n_reviews"),
         F.coalesce(F.array_size(F.filter(elements, review_accepted)), F.lit(0)).alias("n_accepted"),
     )
-    state = per_row.groupBy("crawl_id", "page_number").agg(
-        F.min(F.struct("neg_fetched", "html", "domain", "ends", "n_reviews", "n_accepted")).alias("s")
-    ).select("crawl_id", "page_number", "s.domain", "s.ends", "s.n_reviews", "s.n_accepted")
-    schema = drain(state, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
-    final = latest_state(read_log(spark, f"{work_dir}/log", schema), ["crawl_id", "page_number"])
-    kept = final.join(pages.kept_page_keys(final), ["crawl_id", "page_number"], "left_semi")
+    schema = drain(per_row, f"{work_dir}/log", f"{work_dir}/checkpoint")
+    # Fetches of the same time go by their html, as in the batch job.
+    latest = F.min(F.struct("neg_fetched", "html", "domain", "ends", "n_reviews", "n_accepted")).alias("s")
+    final = materialize(
+        read_log(spark, f"{work_dir}/log", schema).groupBy("crawl_id", "page_number").agg(latest)
+        .select("crawl_id", "page_number", "s.domain", "s.ends", "s.n_reviews", "s.n_accepted"),
+        "page-summaries",
+    )
     zero = F.lit(0).cast("long")
-    counts = kept.groupBy("domain").agg(
+    counts = pages.kept_pages(final).groupBy("domain").agg(
         F.count(F.lit(1)).alias("pages_read"),
         F.sum("n_accepted").cast("long").alias("reviews_accepted"),
         F.sum(F.col("n_reviews") - F.col("n_accepted")).cast("long").alias("reviews_skipped"),
@@ -97,22 +101,19 @@ def ingest_stats(stream: DataFrame, work_dir: str) -> DataFrame:
 
 
 def drain_staging(stream: DataFrame, work_dir: str) -> None:
-    """Keep, per review key, the first streamed staged row by page and position.
+    """Log streamed staged rows durably.
 
     Can be run again on the same ``work_dir`` after a stop or when new
     files arrive: it resumes from the checkpoint.
     """
-    row = F.struct("page_number", "position", *schemas.REVIEW_CORE_COLUMNS)
-    state = stream.groupBy(*schemas.REVIEW_KEY).agg(F.min(row).alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in schemas.REVIEW_CORE_COLUMNS]
-    )
-    drain(state, f"{work_dir}/log", f"{work_dir}/checkpoint", "update")
+    drain(stream.select(*STAGED.names), f"{work_dir}/log", f"{work_dir}/checkpoint")
 
 
 def finish_staging(store: ReviewStore, work_dir: str) -> DataFrame:
-    """Append the drained first rows whose keys the store lacks; return them."""
+    """Append the first logged row of each key that the store lacks; return them."""
     spark = store.spark
-    firsts = latest_state(read_log(spark, f"{work_dir}/log", schemas.REVIEW_CORE), schemas.REVIEW_KEY)
+    logged = read_log(spark, f"{work_dir}/log", STAGED)
+    firsts = merge.first_per_key(logged, ["page_number", "position"], schemas.REVIEW_CORE_COLUMNS)
     keys = store.keys_near(firsts)
     new = firsts.join(keys, merge.key_match(firsts, keys), "left_anti")
     inserted = add_label_columns(new.select(*schemas.REVIEW_CORE_COLUMNS)).select(*schemas.REVIEW_COLUMNS)
@@ -122,9 +123,9 @@ def finish_staging(store: ReviewStore, work_dir: str) -> DataFrame:
 def staging_insert(stream: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:
     """Insert-only merge of streamed staged reviews into ``store``; return inserts.
 
-    The state holds, per review key, the first staged row by page and
-    position; once drained, keys already stored are dropped and the rest
-    are appended as one committed part.
+    Once drained, the first row of each review key by page and position is
+    picked, keys already stored are dropped and the rest are appended as one
+    committed part.
     """
     drain_staging(stream, work_dir)
     return finish_staging(store, work_dir)
@@ -157,8 +158,9 @@ def drain_pages(stream: DataFrame, work_dir: str) -> None:
 
 def finish_pages(profiles: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:
     """Run the ingest over every logged page row; return the inserted reviews."""
-    logged = read_log(store.spark, f"{work_dir}/log", schemas.RAW_PAGES).drop("epoch")
-    return ingest.ingest(logged, profiles, store, f"{work_dir}/ingest").inserted
+    logged = read_log(store.spark, f"{work_dir}/log", schemas.RAW_PAGES)
+    last = logged.agg(F.max("epoch")).first()[0]  # a longer log is another input
+    return ingest.ingest(logged.drop("epoch"), profiles, store, f"{work_dir}/ingest-{last}").inserted
 
 
 def page_ingest(stream: DataFrame, profiles: DataFrame, store: ReviewStore, work_dir: str) -> DataFrame:

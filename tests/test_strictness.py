@@ -51,7 +51,7 @@ def test_date_ends_with_its_text(spark):
 
 def test_page_zero_is_no_page_of_a_crawl(spark):
     keys = spark.createDataFrame([(1, 0, False), (1, 1, False), (1, 2, False), (1, 3, True)], "crawl_id long, page_number int, ends boolean")
-    assert sorted(r.page_number for r in pages.kept_page_keys(keys).collect()) == [1, 2]
+    assert sorted(r.page_number for r in pages.kept_pages(keys).collect()) == [1, 2]
 
 
 def test_long_quoted_field(spark):
