@@ -20,9 +20,13 @@ from opinio.sources.tables import load
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the grammar learned from the labelled ones finds toxic."""
+    """Drop documents that the grammar learned from the labelled ones finds toxic.
+
+    Gives each row a ``row_id``, as a ``doc_id`` can be NULL or repeat.
+    """
     grammar = fit_grammar(docs, load(spark, sf_dir, "labels"), F.lit(True))
-    return score_toxicity(docs, grammar).where("toxicity < 0.5").select(docs.columns)
+    kept = score_toxicity(docs, grammar).where("toxicity < 0.5").select(docs.columns)
+    return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +54,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say how many times a mix weighted by source takes each document."""
-    return mix_sources(docs).drop("row_id")
+    """Keep the documents that a mix weighted by source takes, with the number of their ``copies``."""
+    docs = docs.drop("copies")
+    named = docs if "row_id" in docs.columns else materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "mix-rows")
+    taken = mix_sources(named).where("copies > 0").select("row_id", "copies")
+    return named.join(taken, "row_id").drop("row_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -111,15 +111,16 @@ def _round_parts(rows: DataFrame, n_groups: int, seed: int) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, seed: int = 0) -> DataFrame:
     """Mix ``docs`` (doc_id, text, source) so that sources share all words by weight.
 
-    Returns one row per input row: ``row_id`` (its name in this run), ``doc_id,
-    source, size`` (words), ``source_size, target`` and ``copies``, the times the
+    Returns one row per input row: ``row_id`` (as in ``docs``, where it must be
+    unique, else the row's name in this run), ``doc_id, source, size`` (words), ``source_size, target`` and ``copies``, the times the
     mix takes the document.  The words taken from a source differ from its
     target by less than one document.  A NULL text has size 0 and no copies; a
     NULL source is a source of its own.  Choices depend on ``doc_id``, the sizes
     and ``seed`` alone, so reruns agree.  An empty table gives an empty result.
     """
+    row_id = F.col("row_id") if "row_id" in docs.columns else F.monotonically_increasing_id().alias("row_id")
     sizes = materialize(
-        add_word_count(docs.select("doc_id", "source", "text"), "size").withColumn("row_id", F.monotonically_increasing_id()),
+        add_word_count(docs.select("doc_id", "source", "text", row_id), "size"),
         "mix-sizes",
     )
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
