@@ -30,14 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and documents of which less than a fifth is left.
+    """Remove repeated lines, and documents that consist of nothing else.
 
-    What remains of a copy is a few edited lines, torn out of their text.
     Documents that lose no line are kept whatever they hold.
     """
-    before = docs.withColumn("_length", F.length("text"))
-    left = dedup_lines(before)
-    return left.where("n_dropped = 0 or 5 * length(text) >= _length").select(docs.columns)
+    return dedup_lines(docs).where(F.expr("n_dropped = 0") | F.rlike("text", F.lit(r"[^\x20\x09-\x0D]"))).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

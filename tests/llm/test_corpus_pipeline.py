@@ -11,3 +11,10 @@ def test_mix_returns_the_documents_it_takes(spark):
     assert {(r.doc_id, r.text, r.source) for r in got} <= set(rows)
     assert 0 < len(got) < len(rows) and all(r.copies > 0 for r in got)
     assert {(r.doc_id, r.text, r.copies) for r in got if r.source == "b"} == {(None, "n " * 20, 3), (7, "b " * 20, 3)}
+
+
+def test_a_document_stays_while_words_are_left(spark):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, line("a", 500)), (2, line("a", 500) + "\n" + line("own", 30)), (3, line("a", 500) + "\n \t"), (4, ""), (5, None)]
+    got = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in got} == {rows[0], (2, line("own", 30)), (4, ""), (5, None)}
