@@ -19,6 +19,11 @@ from opinio.session import materialize
 from opinio.sources.tables import load
 
 
+def _with_row_id(docs: DataFrame) -> DataFrame:
+    """Store a ``row_id`` with each row, unless an earlier stage did."""
+    return docs if "row_id" in docs.columns else materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the grammar learned from the labelled ones finds toxic.
 
@@ -38,10 +43,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies: five-word shingles that overlap by 80%."""
-    groups = jaccard_components(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near copies: five-word shingles that overlap by 80%.
+
+    Rows are told apart by ``row_id``.  The first has the smallest ``doc_id``, NULL before all others.
+    """
+    docs = _with_row_id(docs)
+    groups = jaccard_components(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(docs.select("row_id", "doc_id"), "row_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first"))
+    return docs.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +62,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a mix weighted by source takes, with the number of their ``copies``."""
-    docs = docs.drop("copies")
-    named = docs if "row_id" in docs.columns else materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "mix-rows")
-    taken = mix_sources(named).where("copies > 0").select("row_id", "copies")
-    return named.join(taken, "row_id").drop("row_id")
+    docs = _with_row_id(docs.drop("copies"))
+    taken = mix_sources(docs).where("copies > 0").select("row_id", "copies")
+    return docs.join(taken, "row_id").drop("row_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -18,3 +18,11 @@ def test_a_document_stays_while_words_are_left(spark):
     rows = [(1, line("a", 500)), (2, line("a", 500) + "\n" + line("own", 30)), (3, line("a", 500) + "\n \t"), (4, ""), (5, None)]
     got = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert {tuple(r) for r in got} == {rows[0], (2, line("own", 30)), (4, ""), (5, None)}
+
+
+def test_one_row_stays_of_each_group(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, text("a")), (1, text("a")), (2, text("b")), (2, text("a")), (None, text("c")), (None, text("c")), (3, text("c")), (4, None), (4, None)]
+    got = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    want = [(1, text("a")), (2, text("b")), (None, text("c")), (4, None), (4, None)]
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
