@@ -1,6 +1,8 @@
 """Find license notices: fixed phrases, and text blocks that hold most of a notice.
 
-Notices and blocks (lines) are sets of words.  A block matches a notice when it
+Notices and blocks are sets of words.  Blocks are the lines of a text and, for
+notices that are broken across lines, overlapping runs of its words, each twice as
+long as the longest notice.  A block matches a notice when it
 holds a given share of the notice's words.  Words are ordered by how many
 documents hold them; a block that matches must hold one of the notice's rarest
 words, its prefix, so only such blocks are joined and then checked for length,
@@ -65,10 +67,11 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, percent: int = 90) -> DataFr
 
     Returns ``doc_id, n_words, n_base, first_word, last_word``, the arrays
     ``base_labels`` and ``labels``, and ``score``: the largest share of a notice's words
-    that one line holds, 1 for a phrase, 0 without a label.  A NULL or empty text
+    that one block holds, 1 for a phrase, 0 without a label.  A NULL or empty text
     has no words and no label.  Rows that repeat a ``doc_id`` are judged one by one.
     """
     spark = docs.sparkSession
+    longest = max((len(text.split()) for _, text in notices), default=1)
     notices = [(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(notices)]
     known = F.array(*(F.lit(w) for w in sorted({w for *_, ws in notices for w in ws})))
     plain = docs.select("doc_id", "text", plain_words(F.col("text")).alias("plain"))
@@ -81,22 +84,25 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, percent: int = 90) -> DataFr
         table += [(w, i, label, own, needed, place) for place, w in enumerate(own[: len(own) - needed + 1])]
         rare |= set(own[: len(own) - needed + 1])
     prefix = F.array(*map(F.lit, sorted(rare)))
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda x: F.array_distinct(F.split(plain_words(x), " "))), lambda x: F.arrays_overlap(x, prefix)
-    )
+    lines = F.transform(F.split("text", "\n"), lambda x: F.split(plain_words(x), " "))
+    # Each run of words as long as the longest notice lies within one of these blocks.  One line needs none.
+    every = F.split(F.trim("plain"), " ")
+    runs = F.transform(F.sequence(F.lit(1), F.size(every), F.lit(longest)), lambda i: F.slice(every, i, 2 * longest))
+    runs = F.when(F.contains("text", F.lit("\n")), runs).otherwise(F.array().cast("array<array<string>>"))
+    blocks = F.transform(F.filter(F.concat(lines, runs), lambda x: F.arrays_overlap(x, prefix)), F.array_distinct)
     some = F.rlike("plain", F.lit(" (?:" + "|".join(sorted(rare)) + ") "))
     base = materialize(
         plain.select(
             F.monotonically_increasing_id().alias("row_id"), "doc_id", (_spaces(F.col("plain")) - 1).alias("n_words"),
-            *(c.alias(k) for k, c in phrase_places(F.col("plain")).items()), F.when(some, lines).alias("blocks"),
+            *(c.alias(k) for k, c in phrase_places(F.col("plain")).items()), F.when(some, blocks).alias("blocks"),
         ),
         "license-blocks",
     )
     wanted = spark.createDataFrame(table, "word string, notice int, label string, own array<string>, needed int, place int")
-    blocks = base.select("row_id", F.explode("blocks").alias("block")).withColumn("word", F.explode(F.array_intersect("block", prefix)))
+    candidates = base.select("row_id", F.explode("blocks").alias("block")).withColumn("word", F.explode(F.array_intersect("block", prefix)))
     shared = F.size(F.array_intersect("block", "own"))
     matched = (
-        blocks.join(F.broadcast(wanted), "word")
+        candidates.join(F.broadcast(wanted), "word")
         # The block must be long enough, and so must the notice from this word on.
         .where("size(block) >= needed and size(own) - place >= needed").where(shared >= F.col("needed"))
         .groupBy("row_id").agg(F.collect_set("label").alias("_found"), F.max(shared / F.size("own")).alias("_share"))

@@ -5,6 +5,7 @@ All texts, pages and labels are made up for the tests.
 
 import hashlib
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,18 @@ def test_license_notices(spark, odd):
     assert scan_licenses(odd.limit(0)).isEmpty()
 
 
+def test_license_notices_across_lines(spark):
+    own = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    ), "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."}
+    rows = [
+        (1000 * k + 10 * width + before, "\n".join(["some other line"] * before + textwrap.wrap(text, width, initial_indent="# ", subsequent_indent="# ")) + "\nmore", label)
+        for k, (label, text) in enumerate(own.items()) for width in (20, 40, 72) for before in range(7)
+    ]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, label string")).collect()
+    assert sorted((r.doc_id, r.labels) for r in got) == sorted((i, [label]) for i, _, label in rows)
+
+
 def test_archives_round_trip(spark):
     big = "é\r\nWARC/1.1\r\n\r\n" * 200_000
     rows = [(1, "http://a/\r\nx", big), (2, None, big), (3, "u", None), (4, "u", ""), (5, "u", "small"), (6, "u", "small")]
