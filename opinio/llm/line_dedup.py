@@ -1,11 +1,16 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or but for one word.
-
-Lines that differ in one word are found by their deletion neighbourhood: each
-line gives the hash of itself and of itself without each one of its words.  Two
-lines within one edit share such a hash.  Most lines are like no other, so they
-are set aside first: of two lines within one edit, either the first or the last
-half is the same, and only lines that share a half with another one give their
-neighbourhood.
+"""Remove lines that repeat an earlier line of the corpus, exactly or but for a few words.
+
+One word in twenty may differ, and one word in shorter lines.  Most lines are like
+no other, so they are set aside first, by hashes that near lines must share.
+
+* Up to 40 words, one edit is allowed.  Of two such lines, either the first or
+  the last half is the same.  Lines that share a half give their deletion
+  neighbourhood: the hash of themselves and of themselves without each one of
+  their words.  Two lines within one edit share such a hash.
+* From 40 words on, each run of 13 words is marked by the smallest hash of the
+  five-word runs in it.  An edit changes at most 13 runs, and the others keep their
+  marks.  So a line with too many marks of its own is like no other, and else one
+  of its rarest marks leads to each line near it.
 """
 
 from __future__ import annotations
@@ -16,13 +21,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import BooleanType
 
 from opinio.llm import words
 from opinio.session import materialize
 
 _ORDER = ("doc_id", "row_key", "line_no")
+#: One word in so many may differ.
+ONE_IN = 20
+#: Lines of so many words or more may differ in several words.
+LONG = 2 * ONE_IN
+#: Words in a marked run, and in the runs that are hashed for it.
+SPAN, GRAM = 13, 5
+#: The low bits of a key hold the number of runs that a mark stands for, 0 for half a line.
+BITS = 4
 
 
 class _Sums:
@@ -44,6 +57,24 @@ def _lines(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split.flatten(), np.repeat(np.arange(len(column)), np.diff(np.asarray(split.offsets)))
 
 
+def _marks(hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of the lines from words ``a`` to ``b``, each with its number of runs, and the line of each."""
+    if not len(a):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    low = words.runs(hashes, GRAM) >> np.uint64(BITS) << np.uint64(BITS)
+    smallest = np.lib.stride_tricks.sliding_window_view(low, SPAN - GRAM + 1).min(1)
+    count = b - a - SPAN + 1
+    line = np.repeat(np.arange(len(a)), count)
+    mark = smallest[np.arange(len(line)) + np.repeat(a - (np.cumsum(count) - count), count)]
+    begin = np.flatnonzero(np.r_[True, (mark[1:] != mark[:-1]) | (line[1:] != line[:-1])])
+    length, most = np.diff(np.r_[begin, len(mark)]), (1 << BITS) - 1
+    pieces = -(-length // most)
+    weight = np.full(pieces.sum(), most)
+    weight[np.cumsum(pieces) - 1] = length - (pieces - 1) * most
+    begin = np.repeat(begin, pieces)
+    return mark[begin] + weight.astype(np.uint64), line[begin]
+
+
 def _hash_lines(least_words: int, least_near: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,16 +90,20 @@ def _hash_lines(least_words: int, least_near: int):
                     half = length // 2
                     salt = length.astype(np.uint64) * np.uint64(2)
                     keys += [words.mix(sums.run(a, a + half) + salt), words.mix(sums.run(b - (length - half), b) + salt + np.uint64(1))]
-                near = np.where(n >= least_near, 4, 0)
-                flat = np.stack(keys, 1)[n >= least_near].ravel() if len(n) else np.zeros(0, np.uint64)
+                short, long = np.flatnonzero((n >= least_near) & (n <= LONG)), np.flatnonzero(n >= max(least_near, LONG))
+                halves = np.stack(keys, 1)[short].ravel() >> np.uint64(BITS) << np.uint64(BITS)
+                marks, of = _marks(block.hashes, a[long], b[long])
+                owner = np.r_[np.repeat(short, 4), long[of]]
+                flat = np.r_[halves, marks][np.argsort(owner, kind="stable")]
+                near = np.bincount(owner, minlength=len(n))
                 own = pa.array(row[block.lo + some])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(own), batch.column(1).take(own),
                         pa.array(number[block.lo + some], pa.int32()), pa.array(words.signed(words.mix(sums.run(a, b) + n.astype(np.uint64)))),
-                        pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(near)], pa.int32()), pa.array(words.signed(flat))),
+                        pa.array(n, pa.int32()), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(near)], pa.int32()), pa.array(words.signed(flat))),
                     ],
-                    [*_ORDER, "line", "halves"],
+                    [*_ORDER, "line", "n_words", "keys"],
                 )
 
     return run
@@ -93,35 +128,39 @@ def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-@F.pandas_udf(BooleanType())
-def _within_one_edit(one: pd.Series, other: pd.Series) -> pd.Series:
-    """Whether two lines are equal but for one word changed, added or left out."""
+def within_edits(a: list[str], b: list[str], most: int) -> bool:
+    """Whether ``most`` words changed, added or left out turn one line into the other."""
+    n, shift = len(a), len(b) - len(a)
+    reach: dict[int, int] = {}  # per shift of b against a: how far a is matched with this many edits
+    for edits in range(most + 1):
+        further = {}
+        for c in range(max(-edits, shift - most + edits), min(edits, shift + most - edits) + 1):
+            i = max(reach.get(c, -2) + 1, reach.get(c - 1, -2), reach.get(c + 1, -2) + 1) if edits else 0
+            if i < 0:
+                continue
+            i = min(i, n, len(b) - c)
+            while i < n and i + c < len(b) and a[i] == b[i + c]:
+                i += 1
+            further[c] = i
+        if further.get(shift, -1) >= n:
+            return True
+        reach = further
+    return False
 
-    def close(a: list[str], b: list[str]) -> bool:
-        short = min(len(a), len(b))
-        head = next((i for i in range(short) if a[i] != b[i]), short)
-        tail = next((i for i in range(short - head) if a[-1 - i] != b[-1 - i]), short - head)
-        return max(len(a), len(b)) - head - tail <= 1
 
+@F.pandas_udf(BooleanType())
+def _is_near(one: pd.Series, other: pd.Series) -> pd.Series:
+    """Whether two lines differ in one word, or in no more than one in twenty."""
     fold = lambda x: x.encode().translate(_FOLD).split()
-    return pd.Series([close(fold(a), fold(b)) for a, b in zip(one, other)])
+    pairs = ((fold(a), fold(b)) for a, b in zip(one, other))
+    return pd.Series([within_edits(a, b, max(1, min(len(a), len(b)) // ONE_IN)) for a, b in pairs], dtype=bool)
 
 
 _FOLD = bytes(b + 32 if ord("A") <= b <= ord("Z") else b for b in range(256))
 
 
-def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Distinct lines that are one edit away from an earlier one: line."""
-    halves = firsts.select("line", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("found")).where("found > 1").select("half")
-    some = halves.join(shared, "half").select("line", "first").distinct()
-    wanted = some.groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
-    texts = materialize(
-        docs.select("row_key", "text").dropDuplicates(["row_key"]).join(wanted, "row_key")
-        .withColumn("parts", F.split("text", "\n")).select("parts", F.explode("wanted").alias("w"))
-        .select("w.line", "w.first", F.get("parts", F.col("w.first.line_no")).alias("content")),
-        "near-lines",
-    )
+def _one_edit_pairs(texts: DataFrame) -> DataFrame:
+    """Lines (line, first, content) that seem one edit away from an earlier one: line, other."""
     variants = texts.select("line", "content").mapInArrow(_neighbourhood, "variant long, place int, line long").distinct()
     met = variants.groupBy("variant").agg(F.count("*").alias("found")).where("found > 1").select("variant")
     variants = materialize(variants.join(met, "variant").join(texts.select("line", "first"), "line"), "near-variants")
@@ -130,16 +169,53 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     changed = variants.where("place >= 0").groupBy("variant", "place").agg(entry.alias("early"))
     longer = variants.where("place >= 0").groupBy("variant").agg(entry.alias("early")).withColumn("place", F.lit(-1))
     shorter = variants.where("place < 0").groupBy("variant").agg(entry.alias("early"))
-    pairs = (
+    return (
         variants.join(changed.unionByName(longer), ["variant", "place"]).select("line", "first", "early")
         .union(variants.where("place >= 0").join(shorter, "variant").select("line", "first", "early"))
         .where("early.first < first").select("line", F.col("early.line").alias("other")).distinct()
     )
+
+
+def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Distinct lines that are near an earlier one: line."""
+    keys = firsts.select("line", "first", "n_words", F.explode("keys").alias("key")).select(
+        "line", "first", "n_words", F.shiftright("key", BITS).alias("key"), F.col("key").bitwiseAND((1 << BITS) - 1).alias("runs")
+    )
+    shared = keys.groupBy("key").agg(F.count("*").alias("found")).where("found > 1")
+    met = materialize(keys.join(shared, "key"), "near-keys")
+    # So many runs must be the same in a near line.
+    needed = F.expr(f"n_words - {SPAN - 1} - {SPAN} * (n_words div {ONE_IN})")
+    some = met.groupBy("line").agg(
+        F.any_value("first").alias("first"), F.any_value("n_words").alias("n_words"),
+        (F.min("runs") == 0).alias("short"), F.sum("runs").alias("same"),
+    ).withColumn("long", (F.col("n_words") >= LONG) & (F.col("same") >= needed)).where("short or long")
+    wanted = some.groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list(F.struct("line", "first", "short", "long", "same")).alias("wanted"))
+    texts = materialize(
+        docs.select("row_key", "text").dropDuplicates(["row_key"]).join(wanted, "row_key")
+        .withColumn("parts", F.split("text", "\n")).select("parts", F.explode("wanted").alias("w"))
+        .select("w.*", F.get("parts", F.col("w.first.line_no")).alias("content")),
+        "near-lines",
+    )
     content = texts.select("line", "content")
-    return (
-        pairs.join(content, "line").join(content.toDF("other", "earlier"), "other")
-        .where(_within_one_edit("content", "earlier")).select("line").distinct()
+
+    def near(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(content, "line").join(content.toDF("other", "earlier"), "other")
+        return both.where(_is_near("content", "earlier")).select("line").distinct()
+
+    marks = met.where("runs > 0").join(texts.where("long").select("line", "same"), "line")
+    earlier = F.expr(f"early.first < first and abs(n_words - early.n_words) <= least(n_words, early.n_words) div {ONE_IN}")
+    pair = ("line", F.col("early.line").alias("other"))
+    entry = F.struct("first", "line", "n_words")
+    # Most near lines are near the first line with one of their marks; only the others are compared with more lines.
+    heads = marks.groupBy("key").agg(F.min(entry).alias("early"))
+    found = materialize(
+        near(_one_edit_pairs(texts.where("short")).union(marks.join(heads, "key").where(earlier).select(*pair).distinct())), "near-found"
     )
+    rarest = Window.partitionBy("line").orderBy("found", "key").rowsBetween(Window.unboundedPreceding, -1)
+    rest = marks.join(found, "line", "left_anti").withColumn("before", F.coalesce(F.sum("runs").over(rarest), F.lit(0)))
+    rest = rest.where(F.col("before") <= F.col("same") - needed)
+    more = rest.join(marks.select("key", entry.alias("early")), "key").where(earlier).select(*pair).distinct()
+    return found.union(near(more))
 
 
 def dedup_lines(docs: DataFrame, least_words: int = 5, least_near: int = 10) -> DataFrame:
@@ -148,8 +224,8 @@ def dedup_lines(docs: DataFrame, least_words: int = 5, least_near: int = 10) ->
     Earlier means a smaller ``doc_id`` (NULL first), or a smaller place in the same
     text.  Lines of ``least_words`` words or more are compared exactly, ignoring the
     case of A-Z and the white space between words; those of ``least_near`` or more
-    also match a line with one word changed, added or left out.  Shorter lines
-    stay.  Returns the columns of ``docs`` with the new ``text``, ``n_lines``
+    also match a line with one word changed, added or left out, or one word in
+    twenty of the shorter line.  Shorter lines stay.  Returns the columns of ``docs`` with the new ``text``, ``n_lines``
     (before) and ``n_dropped``; columns of these names are replaced.  A NULL text stays NULL.  Rows equal in ``doc_id`` and ``text`` count as
     one document.
     """
@@ -157,18 +233,18 @@ def dedup_lines(docs: DataFrame, least_words: int = 5, least_near: int = 10) ->
     docs = docs.drop(*added).withColumn("row_key", F.xxhash64("doc_id", "text"))
     lines = materialize(
         docs.select(F.col("doc_id").cast("long"), "row_key", "text").mapInArrow(
-            _hash_lines(least_words, least_near), "doc_id long, row_key long, line_no int, line long, halves array<long>"
+            _hash_lines(least_words, least_near), "doc_id long, row_key long, line_no int, line long, n_words int, keys array<long>"
         ),
         "lines",
     )
     firsts = materialize(
-        lines.groupBy("line").agg(F.min(F.struct(*_ORDER)).alias("first"), F.count("*").alias("found"), F.any_value("halves").alias("halves")),
+        lines.groupBy("line").agg(F.min(F.struct(*_ORDER)).alias("first"), F.count("*").alias("found"), F.any_value("n_words").alias("n_words"), F.any_value("keys").alias("keys")),
         "first-lines",
     )
     near = _near_lines(docs, firsts).withColumn("near", F.lit(True))
     marked = firsts.where("found > 1").select("line", "first").join(near, "line", "full")
     repeated = F.col("near").isNotNull() | (F.struct(*_ORDER) != F.col("first"))
-    drops = lines.drop("halves").join(marked, "line").where(repeated).groupBy("row_key").agg(F.collect_set("line_no").alias("_drops"))
+    drops = lines.drop("n_words", "keys").join(marked, "line").where(repeated).groupBy("row_key").agg(F.collect_set("line_no").alias("_drops"))
     parts = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_drops")
     shorter = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")

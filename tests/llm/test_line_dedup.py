@@ -24,9 +24,10 @@ def brute_force(rows, least_words, least_near):
     lines = [(i, k, line, split_words(line)) for i, text in sorted(rows) if text is not None for k, line in enumerate(text.split("\n"))]
     out = {i: None if text is None else [] for i, text in rows}
     for at, (i, _, line, own) in enumerate(lines):
-        bound = 1 if len(own) >= least_near else 0
+        bound = lambda other: max(1, min(len(own), len(other)) // 20)
         same = any(
-            own == other or (bound and len(other) >= least_near and abs(len(own) - len(other)) <= 1 and edits(own, other) <= 1)
+            own == other
+            or (min(len(own), len(other)) >= least_near and abs(len(own) - len(other)) <= bound(other) and edits(own, other) <= bound(other))
             for *_, other in lines[:at]
         )
         if len(own) < least_words or not same:
@@ -59,6 +60,22 @@ def test_lines_match_all_pairs(spark):
     assert len(got) == len(rows)
 
 
+def test_long_lines_match_all_pairs(spark):
+    # Random lines made for this test; copies have up to a fourteenth of their words edited.
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(300)}"
+    base = [[word() for _ in range(n)] for n in (38, 39, 40, 41, 59, 60, 61, 80, 147, 200) for _ in range(2)]
+    rows = []
+    for i in range(240):
+        line = list(rng.choice(base))
+        for _ in range(rng.randrange(len(line) // 14 + 1)):
+            at = rng.randrange(len(line) + 1)
+            line[at : at + rng.choice([0, 1, 1])] = rng.choice([[], [word()], [word()]])
+        rows.append((i, " ".join(line)))
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == brute_force(rows, 5, 10)
+
+
 def test_other_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e", 7), (1, "A b c d e", 8)], "doc_id long, text string, n_lines int")
     assert sorted(map(tuple, dedup_lines(docs).collect()), key=str) == [(1, "", 1, 1), (None, "a b c d e", 1, 0)]
