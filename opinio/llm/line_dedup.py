@@ -218,14 +218,14 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     return found.union(near(more))
 
 
-def dedup_lines(docs: DataFrame, least_words: int = 5, least_near: int = 10) -> DataFrame:
+def dedup_lines(docs: DataFrame, least_words: int = 1, least_near: int = 10) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) each line that an earlier line resembles.
 
     Earlier means a smaller ``doc_id`` (NULL first), or a smaller place in the same
     text.  Lines of ``least_words`` words or more are compared exactly, ignoring the
     case of A-Z and the white space between words; those of ``least_near`` or more
     also match a line with one word changed, added or left out, or one word in
-    twenty of the shorter line.  Shorter lines stay.  Returns the columns of ``docs`` with the new ``text``, ``n_lines``
+    twenty of the shorter line.  Lines of fewer words, such as blank ones, stay.  Returns the columns of ``docs`` with the new ``text``, ``n_lines``
     (before) and ``n_dropped``; columns of these names are replaced.  A NULL text stays NULL.  Rows equal in ``doc_id`` and ``text`` count as
     one document.
     """

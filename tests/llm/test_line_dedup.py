@@ -56,7 +56,7 @@ def edited_lines(seed):
 def test_lines_match_all_pairs(spark):
     rows = edited_lines(3)
     got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in got} == brute_force(rows, 5, 10)
+    assert {r.doc_id: r.text for r in got} == brute_force(rows, 1, 10)
     assert len(got) == len(rows)
 
 
@@ -73,10 +73,15 @@ def test_long_lines_match_all_pairs(spark):
             line[at : at + rng.choice([0, 1, 1])] = rng.choice([[], [word()], [word()]])
         rows.append((i, " ".join(line)))
     got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in got} == brute_force(rows, 5, 10)
+    assert {r.doc_id: r.text for r in got} == brute_force(rows, 1, 10)
 
 
 def test_other_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e", 7), (1, "A b c d e", 8)], "doc_id long, text string, n_lines int")
     assert sorted(map(tuple, dedup_lines(docs).collect()), key=str) == [(1, "", 1, 1), (None, "a b c d e", 1, 0)]
     assert dedup_lines(docs.limit(0)).collect() == []
+
+
+def test_short_lines_are_compared_and_blank_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\none"), (2, "read  MORE\n\ntwo\n \none")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: "Read more\n\none", 2: "\ntwo\n "}
