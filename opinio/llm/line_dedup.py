@@ -206,10 +206,13 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     earlier = F.expr(f"early.first < first and abs(n_words - early.n_words) <= least(n_words, early.n_words) div {ONE_IN}")
     pair = ("line", F.col("early.line").alias("other"))
     entry = F.struct("first", "line", "n_words")
-    # Most near lines are near the first line with one of their marks; only the others are compared with more lines.
-    heads = marks.groupBy("key").agg(F.min(entry).alias("early"))
+    # Most near lines are near the earlier line with one of their marks that has the fewest runs of its own: in a
+    # group of near copies, the one with the fewest edits.  Only the others are compared with more lines.
+    before = Window.partitionBy("key").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    least_own = F.min(F.struct((F.col("n_words") - F.col("same")).alias("own"), "first", "line", "n_words")).over(before)
+    heads = marks.withColumn("early", least_own)
     found = materialize(
-        near(_one_edit_pairs(texts.where("short")).union(marks.join(heads, "key").where(earlier).select(*pair).distinct())), "near-found"
+        near(_one_edit_pairs(texts.where("short")).union(heads.where(earlier).select(*pair).distinct())), "near-found"
     )
     rarest = Window.partitionBy("line").orderBy("found", "key").rowsBetween(Window.unboundedPreceding, -1)
     rest = marks.join(found, "line", "left_anti").withColumn("before", F.coalesce(F.sum("runs").over(rarest), F.lit(0)))
