@@ -128,6 +128,14 @@ def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of each two neighbouring words of a line."""
+    for batch in batches:
+        for block in words.blocks(batch.column(1), words.SPACED):
+            pair, row = words.shingles(block, 2)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + block.lo)), pa.array(words.signed(pair))], ["line", "pair"])
+
+
 def within_edits(a: list[str], b: list[str], most: int) -> bool:
     """Whether ``most`` words changed, added or left out turn one line into the other."""
     n, shift = len(a), len(b) - len(a)
@@ -189,7 +197,7 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         F.any_value("first").alias("first"), F.any_value("n_words").alias("n_words"),
         (F.min("runs") == 0).alias("short"), F.sum("runs").alias("same"),
     ).withColumn("long", (F.col("n_words") >= LONG) & (F.col("same") >= needed)).where("short or long")
-    wanted = some.groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list(F.struct("line", "first", "short", "long", "same")).alias("wanted"))
+    wanted = some.groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list(F.struct("line", "first", "n_words", "short", "long", "same")).alias("wanted"))
     texts = materialize(
         docs.select("row_key", "text").dropDuplicates(["row_key"]).join(wanted, "row_key")
         .withColumn("parts", F.split("text", "\n")).select("parts", F.explode("wanted").alias("w"))
@@ -202,7 +210,12 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         both = pairs.join(content, "line").join(content.toDF("other", "earlier"), "other")
         return both.where(_is_near("content", "earlier")).select("line").distinct()
 
-    marks = met.where("runs > 0").join(texts.where("long").select("line", "same"), "line")
+    # Lines that share only a passage have many word pairs found nowhere else; an edit changes two at most.
+    long = texts.where("long")
+    pairs = long.select("line", "content").mapInArrow(_word_pairs, "line long, pair long").distinct()
+    own = pairs.groupBy("pair").agg(F.count("*").alias("found"), F.min("line").alias("line")).where("found = 1").groupBy("line").agg(F.count("*").alias("own_pairs"))
+    alike = long.join(own, "line", "left").where(f"coalesce(own_pairs, 0) <= 2 * (n_words div {ONE_IN})").select("line", "same")
+    marks = materialize(met.where("runs > 0").join(alike, "line"), "near-marks")
     earlier = F.expr(f"early.first < first and abs(n_words - early.n_words) <= least(n_words, early.n_words) div {ONE_IN}")
     pair = ("line", F.col("early.line").alias("other"))
     entry = F.struct("first", "line", "n_words")
