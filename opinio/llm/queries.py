@@ -6,9 +6,12 @@ result per row of its table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from opinio.llm.decontaminate import benchmark_hits, is_contaminated
+from opinio.llm.groups import add_group_value
 from opinio.llm.host_quality import judge_documents
 from opinio.llm.language_spans import fit_languages, label_languages
 from opinio.llm.licenses import scan_licenses
@@ -17,8 +20,9 @@ from opinio.llm.mixing import mix_sources
 from opinio.llm.ngram_join import jaccard_components
 from opinio.llm.toxicity import fit_grammar, score_toxicity
 from opinio.llm.url_reputation import judge_urls
+from opinio.llm.vector_codes import encode, fit_codebooks
 from opinio.llm.warc import mark_revisits, read_archives, write_archives
-from opinio.session import new_work_dir
+from opinio.session import materialize, new_work_dir
 from opinio.sources.tables import load
 
 
@@ -105,3 +109,14 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as eight bytes, with its error and that of all vectors with its label."""
+    vectors = load(spark, tables, "embeddings").select("vec_id", "label", "embedding")
+    books = fit_codebooks(vectors, "vec_id", "embedding", parts=8, entries=16, rounds=6)
+    coded = materialize(encode(vectors, "embedding", books), "vector-codes")
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    return add_group_value(coded, "label", F.sum("error").alias("label_error")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
