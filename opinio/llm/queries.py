@@ -7,6 +7,7 @@ result per row of its table.
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -18,6 +19,7 @@ from opinio.llm.licenses import scan_licenses
 from opinio.llm.line_dedup import dedup_lines
 from opinio.llm.mixing import mix_sources
 from opinio.llm.ngram_join import jaccard_components
+from opinio.llm.packing import pack_documents
 from opinio.llm.toxicity import fit_grammar, score_toxicity
 from opinio.llm.url_reputation import judge_urls
 from opinio.llm.vector_codes import encode, fit_codebooks
@@ -120,3 +122,13 @@ def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
     return add_group_value(coded, "label", F.sum("error").alias("label_error")).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids.
+
+    The folder of the tokenizer file is named by the environment variable ``TOKENIZER_DIR``.
+    """
+    docs = load(spark, tables, "documents").select("doc_id", "text")
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=2048, end=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
