@@ -17,6 +17,7 @@ from opinio.llm.host_quality import judge_documents
 from opinio.llm.language_spans import fit_languages, label_languages
 from opinio.llm.licenses import scan_licenses
 from opinio.llm.line_dedup import dedup_lines
+from opinio.llm.manifest import build_manifest, digest_of, fold, siblings
 from opinio.llm.mixing import mix_sources
 from opinio.llm.ngram_join import jaccard_components
 from opinio.llm.packing import pack_documents
@@ -132,3 +133,19 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = load(spark, tables, "documents").select("doc_id", "text")
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=2048, end=1)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Prove every document against one root, after line breaks were removed from about half of them.
+
+    Only documents that the removal changed may fail.
+    """
+    docs = load(spark, tables, "documents")
+    columns = "doc_id", "source", "lang", "n_chars"
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", digest_of(*columns, "text").alias("leaf"), digest_of(*columns, altered).alias("found"))
+    proven = build_manifest(leaves, group="source", order="doc_id").withColumn("folded_root", fold("found", "proof"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings("proof"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
