@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opinio import schemas
 from opinio.operators import approx, enrich, language, merge, quality, reports, validation
-from opinio.plans import audit, enrichment, ingest
+from opinio.plans import audit, enrichment, ingest, refresh
 from opinio.plans.store import ReviewStore
+from opinio.plans.versions import StoredTable
 from opinio.session import materialize, new_work_dir, store_table, use_utc
 from opinio.sources import leads as leads_source, pages, tables
 from opinio.sources.tables import load, read_reviews, write_reviews
@@ -363,13 +364,9 @@ def lead_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every accepted lead file to a stored copy of the leads table.
 
     Rejected files and their reasons are stored beside the appended rows.
-    Fails when no uploaded file holds data.
     """
     work = new_work_dir(spark, "leads")
     files = load(spark, tables_dir, "lead_files")
-    parsed = leads_source.parse_lead_files(files)
-    if parsed.isEmpty():
-        raise ValueError("no uploaded lead file holds data")
     rows, rejected = leads_source.accepted_leads(files)
     rejected.write.parquet(f"{work}/rejected_files")
     appended = store_table(rows, f"{work}/appended")
@@ -377,7 +374,11 @@ def lead_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lead_upload(spark, tables_dir)
+    """As ``lead_upload``, but fails, after storing the report, when no uploaded file holds data."""
+    updated = lead_upload(spark, tables_dir)
+    if leads_source.parse_lead_files(load(spark, tables_dir, "lead_files")).isEmpty():
+        raise ValueError("no uploaded lead file holds data")
+    return updated
 
 
 # ---------------------------------------------------------------- ingest
@@ -417,6 +418,28 @@ def pages_to_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.merchant_overview(store.read(), _leads(spark, tables_dir))
 
 
+def _lasting(spark: SparkSession, folder: str, name: str, schema, rows: DataFrame) -> StoredTable:
+    """The lasting table ``name`` in ``folder``, which starts as ``rows`` if nothing is stored there."""
+    table = StoredTable(spark, f"{folder}/{name}", schema)
+    if not table.versions():
+        table.replace(rows)
+    return table
+
+
+def merchant_refresh(spark: SparkSession, tables_dir: str, folder: str | None = None, model=enrich.rating_model) -> DataFrame:
+    """Run the whole cycle on the leads and reviews kept in ``folder``, and report the merchants.
+
+    Without a folder, a new one starts from the stored tables.
+    """
+    raw, work = _raw_pages(spark, tables_dir), new_work_dir(spark, "refresh")
+    folder = folder or f"{work}/tables"
+    return refresh.refresh_merchants(
+        _lasting(spark, folder, "leads", schemas.LEADS, _leads(spark, tables_dir)),
+        _lasting(spark, folder, "reviews", schemas.REVIEWS, _reviews(spark, tables_dir)),
+        load(spark, tables_dir, "lead_files"), raw, _profiles(spark, tables_dir), model, work,
+    )
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ class Prepared:
 def prepare(reviews: DataFrame, work_dir: str, instructions: str = enrich.INSTRUCTIONS,
             size: int = enrich.BATCH_SIZE) -> Prepared:
     """Number the pending reviews into batches, render prompts, store both."""
-    batches = enrich.assign_batches(enrich.pending_reviews(reviews, sort=False), size)
+    batches = enrich.assign_batches(enrich.pending_reviews(reviews, sort=False, stored_name=True), size)
     stored = store_table(batches, f"{work_dir}/batches")
     prompts = store_table(enrich.render_prompts(stored, instructions), f"{work_dir}/prompts")
     return Prepared(stored, prompts)

@@ -24,12 +24,19 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _folders(spark: SparkSession, root: str) -> tuple:
+    fs, path, jvm = _fs(spark, root)
+    return fs, jvm, [s.getPath() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
+
+
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root``, committed or not."""
+    return [p.getName() for p in _folders(spark, root)[2]]
+
+
 def committed_folders(spark: SparkSession, root: str) -> list[str]:
     """The folders directly below ``root`` whose write job committed, sorted."""
-    fs, path, jvm = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()]
+    fs, jvm, folders = _folders(spark, root)
     return sorted(p.toString() for p in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 

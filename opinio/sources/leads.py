@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from opinio import schemas
 from opinio.functions import strip_ws
 from opinio.functions.text import strip_sql as _strip
+from opinio.session import materialize
 
 # One field after a leading comma: a quoted field or a run of non-commas.
 # The possessive quantifiers keep long fields off the matcher's stack.
@@ -107,14 +108,45 @@ def append_leads(leads: DataFrame, new_rows: DataFrame) -> DataFrame:
     return leads.select(*schemas.LEAD_COLUMNS).unionByName(new_rows.select(*schemas.LEAD_COLUMNS))
 
 
+#: Columns read of a CSV file; the lead columns may stand anywhere among them.
+MOST_COLUMNS = 64
+
+
+def read_csv_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(all files, parsed lead rows) of the CSV files at ``paths``, which may be folders or patterns.
+
+    The first record of each file names its columns, in any order.  A quoted field
+    may hold commas, line breaks and doubled quotes.  Records are in the form
+    ``parse_lead_files`` gives, with ``file``, the path, in place of name and line.
+    """
+    # Spark gives paths in URL form, but leaves the plus sign as it is, and writes local ones in two ways.
+    plain = lambda url: F.replace(F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B"))), F.lit(":///"), F.lit(":/")).alias("file")
+    names = [f"_{i}" for i in range(MOST_COLUMNS)]
+    read = spark.read.csv(
+        paths, schema=", ".join(f"{n} string" for n in names), multiLine=True, quote='"', escape='"', encoding="UTF-8",
+        maxCharsPerColumn=-1,
+    )
+    # Empty files give no records, so files are taken from their list.
+    files = spark.createDataFrame([(f,) for f in read.inputFiles()], "url string").select(plain("url"))
+    records = read.select(plain("_metadata.file_path"), F.monotonically_increasing_id().alias("place"), F.array(*names).alias("fields"))
+    # A file is read by one task in its order, so its header has the smallest place.
+    records = materialize(records, "lead-records")
+    headers = records.groupBy("file").agg(F.min_by("fields", "place").alias("header"), F.min("place").alias("first"))
+    headers = headers.withColumn("header", F.transform("header", lambda h: strip_ws(F.ltrim(h, F.lit("\ufeff")))))
+    data = records.join(headers, "file").where("place > first")
+    at = lambda name: F.array_position("header", F.lit(name)).cast("int")
+    parsed = data.select("file", *_typed_columns(lambda c: F.when(at(c) > 0, F.try_element_at("fields", at(c)))))
+    return files, parsed
+
+
 def upload_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Append the leads of the CSV at ``path`` to the stored leads table ``target``; return that table.
 
-    The first line names the columns in any order; each record is one line.
+    The first line names the columns in any order; quoted fields may hold line breaks.
     A file without data lines, or with a count that isn't a whole number,
     raises ``ValueError`` and adds nothing.
     """
-    lines = spark.read.csv(path, header=True, quote='"', escape='"')
+    lines = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"')
     lines = lines.toDF(*(c.strip() for c in lines.columns))
     parsed = lines.select(*_typed_columns(lambda c: F.col(c) if c in lines.columns else F.lit(None).cast("string")))
     n_lines, n_bad = parsed.agg(F.count("*"), F.count("error")).first()

@@ -38,8 +38,8 @@ def as_reviews(df: DataFrame) -> DataFrame:
     )
 
 
-def _micros_timestamps(spark: SparkSession) -> None:
-    # Parquet's default timestamp encoding is INT96; store microseconds.
+def micros_timestamps(spark: SparkSession) -> None:
+    """Store times as microseconds, which files can be searched by; Parquet's default encoding is INT96."""
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
@@ -52,7 +52,7 @@ def write_reviews(reviews: DataFrame, path: str, mode: str = "errorifexists") ->
     domain and rating.
     """
     spark = reviews.sparkSession
-    _micros_timestamps(spark)
+    micros_timestamps(spark)
     staged = as_reviews(reviews).withColumn("published_month", month_text("date_published"))
     (
         staged.repartitionByRange(
