@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opinio import schemas
-from opinio.operators import approx, enrich, language, merge, quality, reports, validation
+from opinio.operators import (
+    approx, benchmarks, enrich, language, merge, quality, replies, reports, sentiment, themes, updates, validation,
+)
 from opinio.plans import audit, enrichment, ingest, refresh
 from opinio.plans.store import ReviewStore
 from opinio.plans.versions import StoredTable
@@ -96,6 +98,26 @@ def filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.filter_counts(reports.review_details(_reviews(spark, tables_dir), sort=False))
 
 
+def call_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.call_brief(_reviews(spark, tables_dir), _leads(spark, tables_dir))
+
+
+def industry_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return benchmarks.industry_benchmark(_reviews(spark, tables_dir), _leads(spark, tables_dir))
+
+
+def merchant_reply_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return benchmarks.merchant_reply_gap(_reviews(spark, tables_dir), load(spark, tables_dir, "company_replies"))
+
+
+def pain_point_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return themes.pain_point_themes(_reviews(spark, tables_dir))
+
+
+def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sentiment.predict_sentiment(_reviews(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,6 +223,22 @@ def merge_labels_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_merged(spark, tables_dir, compat=True)
 
 
+def refresh_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring stored reviews up to date with staged copies; store the table in a new location."""
+    path = new_work_dir(spark, "refreshed") + "/reviews"
+    write_reviews(updates.refresh_reviews(_reviews(spark, tables_dir), load(spark, tables_dir, "review_staging")), path)
+    return read_reviews(spark, path).select(*schemas.REVIEW_COLUMNS)
+
+
+def remove_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the table with one row per key in a new location, and the number of rows removed beside it."""
+    work, reviews = new_work_dir(spark, "deduplicated"), _reviews(spark, tables_dir)
+    write_reviews(updates.remove_duplicate_reviews(reviews), f"{work}/reviews")
+    kept = read_reviews(spark, f"{work}/reviews").select(*schemas.REVIEW_COLUMNS)
+    spark.createDataFrame([(reviews.count() - kept.count(),)], "rows_removed long").write.parquet(f"{work}/report")
+    return kept
+
+
 # ---------------------------------------------------------------- pages
 
 def _raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,6 +456,17 @@ def pages_to_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.merchant_overview(store.read(), _leads(spark, tables_dir))
 
 
+def company_reply_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Append the replies of fetched pages to the reply table kept in ``folder``; return those that were new.
+
+    Without a folder, a new one starts from the stored table.
+    """
+    found = replies.page_replies(_page_reviews(spark, tables_dir))
+    given = load(spark, tables_dir, "company_replies").select(*replies.REPLY_COLUMNS)
+    table = _lasting(spark, folder or new_work_dir(spark, "replies"), "company_replies", given.schema, given)
+    return table.append(replies.unseen_replies(found, table.read()))
+
+
 def _lasting(spark: SparkSession, folder: str, name: str, schema, rows: DataFrame) -> StoredTable:
     """The lasting table ``name`` in ``folder``, which starts as ``rows`` if nothing is stored there."""
     table = StoredTable(spark, f"{folder}/{name}", schema)

@@ -405,6 +405,58 @@ FROM r
 )
 
 
+def call_brief(reviews: DataFrame, leads: DataFrame, as_of: str = "2026-07-01 00:00:00", days: int = 90) -> DataFrame:
+    """Per merchant, what to know before a sales call.
+
+    Its names, the average rating of the last ``days`` and of as many days before
+    them, the main topic of complaints and the latest pain point.
+    """
+    known = reviews.where("domain is not null")
+    end = F.to_timestamp(F.lit(as_of))
+    edges = [end - F.make_dt_interval(F.lit(n * days)) for n in range(3)]
+
+    def rating(newest: int) -> Column:
+        inside = (F.col("date_published") > edges[newest + 1]) & (F.col("date_published") <= edges[newest])
+        stars = F.when(inside, F.col("star_rating"))
+        return rounded_ratio(F.sum(stars), F.count(stars), 2)
+
+    complaint = F.col("sentiment") == "negative"
+    totals = known.groupBy("domain").agg(
+        F.count("*").alias("total_reviews"), rating(0).alias("recent_rating"), rating(1).alias("earlier_rating"),
+        F.count_if(complaint).alias("complaints"),
+    )
+    topics = known.where(complaint & F.col("category").isNotNull()).groupBy("domain", "category").agg((-F.count("*")).alias("less"))
+    top = topics.groupBy("domain").agg(F.min(F.struct("less", "category")).alias("top"))
+    latest = recent_pain_points(known, k=1).select("domain", "pain_point", "insight")
+    names = leads.groupBy("domain").agg(F.sort_array(F.collect_set("company_name")).alias("company_names"))
+    return names.join(totals, "domain").join(top, "domain", "left").join(latest, "domain", "left").select(
+        "domain", "company_names", "total_reviews", "recent_rating", "earlier_rating", "complaints", F.col("top.category").alias("top_category"),
+        F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_category_complaints"), "pain_point", "insight",
+    )
+
+
+CALL_BRIEF_SQL = f"""
+WITH names AS (SELECT domain, list(DISTINCT company_name ORDER BY company_name) AS company_names FROM leads GROUP BY domain),
+dated AS (
+  SELECT *, CASE WHEN date_published > TIMESTAMPTZ '2026-04-02 00:00:00+00' AND date_published <= TIMESTAMPTZ '2026-07-01 00:00:00+00' THEN 'recent'
+                 WHEN date_published > TIMESTAMPTZ '2026-01-02 00:00:00+00' AND date_published <= TIMESTAMPTZ '2026-04-02 00:00:00+00' THEN 'earlier' END AS period
+  FROM reviews
+), sums AS (
+  SELECT domain, count(*) AS total_reviews, count(*) FILTER (WHERE sentiment = 'negative') AS complaints,
+         sum(star_rating) FILTER (WHERE period = 'recent') AS rs, count(star_rating) FILTER (WHERE period = 'recent') AS rn,
+         sum(star_rating) FILTER (WHERE period = 'earlier') AS es, count(star_rating) FILTER (WHERE period = 'earlier') AS en
+  FROM dated GROUP BY domain
+), topics AS (
+  SELECT domain, category, count(*) AS n, row_number() OVER (PARTITION BY domain ORDER BY count(*) DESC, category) AS place
+  FROM reviews WHERE sentiment = 'negative' AND category IS NOT NULL GROUP BY domain, category
+), latest AS (SELECT domain, pain_point, insight FROM ({RECENT_PAIN_POINTS_SQL}) WHERE rank = 1)
+SELECT s.domain, company_names, total_reviews, CASE WHEN rn > 0 THEN (200 * rs + rn) // (2 * rn) / 100.0 END AS recent_rating,
+       CASE WHEN en > 0 THEN (200 * es + en) // (2 * en) / 100.0 END AS earlier_rating, complaints, t.category AS top_category,
+       coalesce(t.n, 0) AS top_category_complaints, l.pain_point, l.insight
+FROM sums s JOIN names USING (domain) LEFT JOIN topics t ON t.domain = s.domain AND place = 1 LEFT JOIN latest l ON l.domain = s.domain
+"""
+
+
 DETAIL_COLUMNS = [
     "domain", "reviewer_name", "star_rating", "date_published", "title", "text",
     "sentiment", "category", "pain_point", "insight", "company_replied", "language",

@@ -134,7 +134,7 @@ def ingest_stats(pages: DataFrame, page_reviews: DataFrame, domains: DataFrame)
 _ISO_SQL = r"'^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$'"
 
 
-def _date_sql(col: str) -> str:
+def date_sql(col: str) -> str:
     parts = [f"regexp_extract({col}, {_ISO_SQL}, {i})" for i in range(1, 5)]
     normal = (
         f"{parts[0]} || ' ' || CASE WHEN {parts[1]} = '' THEN '00:00:00' ELSE {parts[1]} END"
@@ -157,7 +157,7 @@ checked AS (
     CASE WHEN regexp_full_match(rating_json, '-?[0-9]+')
           AND try_cast(rating_json AS BIGINT) BETWEEN 1 AND 5
          THEN try_cast(rating_json AS BIGINT) END AS star_rating,
-    {_date_sql('published')} AS date_published
+    {date_sql('published')} AS date_published
   FROM page_reviews
 ), outcomes AS (
   SELECT *,
@@ -172,7 +172,7 @@ CLEAN_REVIEW_TEXT_SQL = (
 
 PARSE_PUBLISH_DATES_SQL = (
     "WITH " + PAGE_REVIEWS_CTE + f"\nSELECT crawl_id, page_number, position, published, "
-    f"{_date_sql('published')} AS date_published FROM page_reviews"
+    f"{date_sql('published')} AS date_published FROM page_reviews"
 )
 
 VALIDATE_PAGE_REVIEWS_SQL = (

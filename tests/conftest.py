@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "leads", "lead_files", "raw_pages", "reviews", "review_staging", "enrich_batches",
-    "model_replies", "label_staging", "language_samples",
+    "model_replies", "label_staging", "language_samples", "company_replies",
 ]
 
 
