@@ -9,8 +9,9 @@ no other, so they are set aside first, by hashes that near lines must share.
   their words.  Two lines within one edit share such a hash.
 * From 40 words on, each run of 13 words is marked by the smallest hash of the
   five-word runs in it.  An edit changes at most 13 runs, and the others keep their
-  marks.  So a line with too many marks of its own is like no other, and else one
-  of its rarest marks leads to each line near it.
+  marks.  So a line with too many marks of its own is like no other.  The rest are
+  compared with the least edited earlier line of their group, and then with the
+  lines that share one of their rarest pairs of neighbouring words.
 """
 
 from __future__ import annotations
@@ -75,35 +76,60 @@ def _marks(hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray
     return mark[begin] + weight.astype(np.uint64), line[begin]
 
 
-def _hash_lines(least_words: int, least_near: int):
+def _word_lines(texts: pa.Array, least: int) -> Iterator[tuple]:
+    """Lines of ``least`` words or more, block by block: row, number in the text, word hashes, their sums, and first and last word."""
+    lines, row = _lines(texts)
+    number = np.arange(len(row)) - np.searchsorted(row, row)
+    for block in words.blocks(lines, words.SPACED):
+        some = np.flatnonzero(np.diff(block.first) >= least)
+        own = block.lo + some
+        yield row[own], number[own], block.hashes, _Sums(block.hashes), block.first[some], block.first[some + 1]
+
+
+def _hash_of(sums: _Sums, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hashes of whole lines, which name them."""
+    return words.signed(words.mix(sums.run(a, b) + (b - a).astype(np.uint64)))
+
+
+def _hash_lines(least_words: int):
+    """The place, name and size of every line."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, row = _lines(batch.column(2))
-            number = np.arange(len(row)) - np.searchsorted(row, row)
-            for block in words.blocks(lines, words.SPACED):
-                sums, first = _Sums(block.hashes), block.first
-                n = np.diff(first)
-                some = np.flatnonzero(n >= least_words)
-                a, b, n = first[some], first[some + 1], n[some]
-                keys = []
-                for length in (n, n - 1):
-                    half = length // 2
-                    salt = length.astype(np.uint64) * np.uint64(2)
-                    keys += [words.mix(sums.run(a, a + half) + salt), words.mix(sums.run(b - (length - half), b) + salt + np.uint64(1))]
-                short, long = np.flatnonzero((n >= least_near) & (n <= LONG)), np.flatnonzero(n >= max(least_near, LONG))
-                halves = np.stack(keys, 1)[short].ravel() >> np.uint64(BITS) << np.uint64(BITS)
-                marks, of = _marks(block.hashes, a[long], b[long])
-                owner = np.r_[np.repeat(short, 4), long[of]]
-                flat = np.r_[halves, marks][np.argsort(owner, kind="stable")]
-                near = np.bincount(owner, minlength=len(n))
-                own = pa.array(row[block.lo + some])
+            for row, number, _, sums, a, b in _word_lines(batch.column(2), least_words):
+                own = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(own), batch.column(1).take(own),
-                        pa.array(number[block.lo + some], pa.int32()), pa.array(words.signed(words.mix(sums.run(a, b) + n.astype(np.uint64)))),
-                        pa.array(n, pa.int32()), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(near)], pa.int32()), pa.array(words.signed(flat))),
+                        batch.column(0).take(own), batch.column(1).take(own), pa.array(number, pa.int32()),
+                        pa.array(_hash_of(sums, a, b)), pa.array(b - a, pa.int32()),
                     ],
-                    [*_ORDER, "line", "n_words", "keys"],
+                    [*_ORDER, "line", "n_words"],
+                )
+
+    return run
+
+
+def _hash_keys(least_near: int):
+    """The keys that near lines share, with the runs each stands for (0 for half a line)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, hashes, sums, a, b in _word_lines(batch.column(0), least_near):
+                line, once = np.unique(_hash_of(sums, a, b), return_index=True)
+                a, b = a[once], b[once]
+                n = b - a
+                short, long = np.flatnonzero(n <= LONG), np.flatnonzero(n >= LONG)
+                keys, owner = [], [*[short] * 4]
+                for length in (n[short], n[short] - 1):
+                    half, lo, hi = length // 2, a[short], b[short]
+                    salt = length.astype(np.uint64) * np.uint64(2)
+                    keys += [words.mix(sums.run(lo, lo + half) + salt), words.mix(sums.run(hi - (length - half), hi) + salt + np.uint64(1))]
+                keys = [k >> np.uint64(BITS) << np.uint64(BITS) for k in keys]
+                marks, of = _marks(hashes, a[long], b[long])
+                flat = words.signed(np.concatenate([*keys, marks]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(line[np.concatenate([*owner, long[of]])]), pa.array(flat >> BITS), pa.array(flat & ((1 << BITS) - 1))],
+                    ["line", "key", "runs"],
                 )
 
     return run
@@ -184,19 +210,19 @@ def _one_edit_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
-def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, firsts: DataFrame, least_near: int) -> DataFrame:
     """Distinct lines that are near an earlier one: line."""
-    keys = firsts.select("line", "first", "n_words", F.explode("keys").alias("key")).select(
-        "line", "first", "n_words", F.shiftright("key", BITS).alias("key"), F.col("key").bitwiseAND((1 << BITS) - 1).alias("runs")
-    )
-    shared = keys.groupBy("key").agg(F.count("*").alias("found")).where("found > 1")
-    met = materialize(keys.join(shared, "key"), "near-keys")
+    # Both uses of the keys read all three columns, so that they share one shuffle.
+    keys = docs.select("text").mapInArrow(_hash_keys(least_near), "line long, key long, runs long").where("key is not null").repartition("key")
+    ends = keys.groupBy("key").agg(F.min("line").alias("one"), F.max("line").alias("other"), F.min("runs").alias("least"))
+    met = materialize(keys.join(ends.where("one < other and least >= 0").select("key"), "key").distinct(), "near-keys")
     # So many runs must be the same in a near line.
     needed = F.expr(f"n_words - {SPAN - 1} - {SPAN} * (n_words div {ONE_IN})")
-    some = met.groupBy("line").agg(
-        F.any_value("first").alias("first"), F.any_value("n_words").alias("n_words"),
-        (F.min("runs") == 0).alias("short"), F.sum("runs").alias("same"),
-    ).withColumn("long", (F.col("n_words") >= LONG) & (F.col("same") >= needed)).where("short or long")
+    some = (
+        met.groupBy("line").agg((F.min("runs") == 0).alias("short"), F.sum("runs").alias("same"))
+        .join(firsts.select("line", "first", "n_words"), "line")
+        .withColumn("long", (F.col("n_words") >= LONG) & (F.col("same") >= needed)).where("short or long")
+    )
     wanted = some.groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list(F.struct("line", "first", "n_words", "short", "long", "same")).alias("wanted"))
     texts = materialize(
         docs.select("row_key", "text").dropDuplicates(["row_key"]).join(wanted, "row_key")
@@ -210,15 +236,17 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         both = pairs.join(content, "line").join(content.toDF("other", "earlier"), "other")
         return both.where(_is_near("content", "earlier")).select("line").distinct()
 
-    # Lines that share only a passage have many word pairs found nowhere else; an edit changes two at most.
+    def pairs_of(lines: DataFrame) -> DataFrame:
+        return lines.select("line", "content").mapInArrow(_word_pairs, "line long, pair long").distinct()
+
+    # An edit changes two pairs of neighbouring words at most, so a line with more pairs of its own is like no other.
     long = texts.where("long")
-    pairs = long.select("line", "content").mapInArrow(_word_pairs, "line long, pair long").distinct()
-    own = pairs.groupBy("pair").agg(F.count("*").alias("found"), F.min("line").alias("line")).where("found = 1").groupBy("line").agg(F.count("*").alias("own_pairs"))
-    alike = long.join(own, "line", "left").where(f"coalesce(own_pairs, 0) <= 2 * (n_words div {ONE_IN})").select("line", "same")
-    marks = materialize(met.where("runs > 0").join(alike, "line"), "near-marks")
+    own = pairs_of(long).groupBy("pair").agg(F.count("*").alias("found"), F.min("line").alias("line")).where("found = 1").groupBy("line").agg(F.count("*").alias("own_pairs"))
+    changed = F.expr(f"2 * (n_words div {ONE_IN})")
+    alike = materialize(long.join(own, "line", "left").where(F.coalesce("own_pairs", F.lit(0)) <= changed).drop("own_pairs"), "near-alike")
+    marks = met.where("runs > 0").join(alike.select("line", "first", "n_words", "same"), "line")
     earlier = F.expr(f"early.first < first and abs(n_words - early.n_words) <= least(n_words, early.n_words) div {ONE_IN}")
     pair = ("line", F.col("early.line").alias("other"))
-    entry = F.struct("first", "line", "n_words")
     # Most near lines are near the earlier line with one of their marks that has the fewest runs of its own: in a
     # group of near copies, the one with the fewest edits.  Only the others are compared with more lines.
     before = Window.partitionBy("key").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
@@ -227,10 +255,14 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     found = materialize(
         near(_one_edit_pairs(texts.where("short")).union(heads.where(earlier).select(*pair).distinct())), "near-found"
     )
-    rarest = Window.partitionBy("line").orderBy("found", "key").rowsBetween(Window.unboundedPreceding, -1)
-    rest = marks.join(found, "line", "left_anti").withColumn("before", F.coalesce(F.sum("runs").over(rarest), F.lit(0)))
-    rest = rest.where(F.col("before") <= F.col("same") - needed)
-    more = rest.join(marks.select("key", entry.alias("early")), "key").where(earlier).select(*pair).distinct()
+    # A near line has one of any so many pairs; those in the fewest lines lead to the fewest others.
+    rest = alike.join(found, "line", "left_anti")
+    pairs = pairs_of(alike)
+    counted = pairs_of(rest).join(pairs.groupBy("pair").agg(F.count("*").alias("found")), "pair").join(rest.select("line", "first", "n_words"), "line")
+    rarest = Window.partitionBy("line").orderBy("found", "pair")
+    leads = materialize(counted.withColumn("place", F.row_number().over(rarest)).where((F.col("place") <= changed + 1) & (F.col("found") > 1)), "near-leads")
+    others = pairs.join(leads.select("pair").distinct(), "pair", "left_semi").join(alike.select("line", "first", "n_words"), "line")
+    more = leads.join(others.select("pair", F.struct("first", "line", "n_words").alias("early")), "pair").where(earlier).select(*pair).distinct()
     return found.union(near(more))
 
 
@@ -249,18 +281,18 @@ def dedup_lines(docs: DataFrame, least_words: int = 1, least_near: int = 10) ->
     docs = docs.drop(*added).withColumn("row_key", F.xxhash64("doc_id", "text"))
     lines = materialize(
         docs.select(F.col("doc_id").cast("long"), "row_key", "text").mapInArrow(
-            _hash_lines(least_words, least_near), "doc_id long, row_key long, line_no int, line long, n_words int, keys array<long>"
+            _hash_lines(least_words), "doc_id long, row_key long, line_no int, line long, n_words int"
         ),
         "lines",
     )
     firsts = materialize(
-        lines.groupBy("line").agg(F.min(F.struct(*_ORDER)).alias("first"), F.count("*").alias("found"), F.any_value("n_words").alias("n_words"), F.any_value("keys").alias("keys")),
+        lines.groupBy("line").agg(F.min(F.struct(*_ORDER)).alias("first"), F.count("*").alias("found"), F.any_value("n_words").alias("n_words")),
         "first-lines",
     )
-    near = _near_lines(docs, firsts).withColumn("near", F.lit(True))
+    near = _near_lines(docs, firsts, max(least_words, least_near)).withColumn("near", F.lit(True))
     marked = firsts.where("found > 1").select("line", "first").join(near, "line", "full")
     repeated = F.col("near").isNotNull() | (F.struct(*_ORDER) != F.col("first"))
-    drops = lines.drop("n_words", "keys").join(marked, "line").where(repeated).groupBy("row_key").agg(F.collect_set("line_no").alias("_drops"))
+    drops = lines.drop("n_words").join(marked, "line").where(repeated).groupBy("row_key").agg(F.collect_set("line_no").alias("_drops"))
     parts = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_drops")
     shorter = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")

@@ -76,6 +76,27 @@ def test_long_lines_match_all_pairs(spark):
     assert {r.doc_id: r.text for r in got} == brute_force(rows, 1, 10)
 
 
+def test_lines_around_one_long_passage_match_all_pairs(spark):
+    # Made for this test: lines that share a passage of 60 words, some in copies with edits, and edited copies of one line.
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(400)}"
+    passage, base, rows = [word() for _ in range(60)], [word() for _ in range(100)], []
+    for i in range(120):
+        around = [word() for _ in range(rng.choice([2, 4, 20, 30]))]
+        for _ in range(rng.randrange(1, 4)):
+            line = around[: len(around) // 2] + passage + around[len(around) // 2 :]
+            for _ in range(rng.randrange(5)):
+                line[rng.randrange(len(line))] = word()
+            rows.append(line)
+        line = list(base)
+        for _ in range(rng.randrange(9)):
+            line[rng.randrange(100)] = word()
+        rows.append(line)
+    rows = [(i, " ".join(line)) for i, line in enumerate(rows)]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == brute_force(rows, 1, 10)
+
+
 def test_other_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e", 7), (1, "A b c d e", 8)], "doc_id long, text string, n_lines int")
     assert sorted(map(tuple, dedup_lines(docs).collect()), key=str) == [(1, "", 1, 1), (None, "a b c d e", 1, 0)]
