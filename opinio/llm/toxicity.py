@@ -1,8 +1,8 @@
 """Score toxic speech with a weighted grammar of clauses.
 
 Five small transducers read a clause word by word: insults and threats write a
-weight, targets raise it, negation and reported speech lower it.  Their
-composition is one pass with a little state.  A document's score grows with the
+weight, targets raise it, negation and reported speech lower it.  Each passes
+its words on to the next.  A document's score grows with the
 clauses that match, not with single words.  The insults are learned from
 labelled documents: words, or beginnings of words, that toxic documents share
 and clean ones lack.  One automaton finds them in the texts, so the grammar
@@ -14,13 +14,17 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from opinio.llm import words
 from opinio.llm.sampling import bounded_sample
 from opinio.session import materialize
 
@@ -32,7 +36,6 @@ REPORTS = frozenset("said says quoted called wrote sagte schrieb zitierte dit é
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.,;:!?|\n]")
-CLAUSE_CHARS = 400  # a clause reaches no further to either side of a match
 PREFIXES = (4, 5, 6)  # lengths of word beginnings
 
 
@@ -48,23 +51,53 @@ def _features(text: str) -> set[str]:
     return own | {f"{w[:n]}*" for w in own for n in PREFIXES if len(w) > n}
 
 
-def clause_weight(clause: list[str], insults: dict[str, float]) -> float:
-    """Run the composed transducers over the words of a clause."""
-    total, denied, reported, threat = 0.0, 0, False, 0
-    aimed = not TARGETS.isdisjoint(clause)
-    for word in clause:
-        denied, threat = max(0, denied - 1), max(0, threat - 1)
-        if word in NEGATIONS:
-            denied = 4  # it holds for the next three words
-        elif word in REPORTS:
-            reported = True
-        elif word in THREATS:
-            threat = 5
+Tokens = Iterator[tuple[str, float]]
+
+
+def insult(tokens: Tokens, insults: dict[str, float]) -> Tokens:
+    """Write the weight of each learned insult."""
+    for word, weight in tokens:
         found = insults.get(word) or max((insults.get(f"{word[:n]}*", 0.0) for n in PREFIXES if len(word) > n), default=0.0)
-        if word in TARGETS and threat:
-            found, threat = 1.0, 0
-        total += found * (1.5 if aimed else 1.0) * (0.5 if denied else 1.0) * (0.7 if reported else 1.0)
-    return total
+        yield word, weight + found
+
+
+def threat(tokens: Tokens) -> Tokens:
+    """Give a target among the four words after a threat the weight 1."""
+    left = 0
+    for word, weight in tokens:
+        left = 5 if word in THREATS else max(0, left - 1)
+        if left and word in TARGETS:
+            left, weight = 0, 1.0
+        yield word, weight
+
+
+def aim(tokens: Tokens) -> Tokens:
+    """Raise all weights of a clause that names a target."""
+    held = list(tokens)
+    factor = 1.5 if any(word in TARGETS for word, _ in held) else 1.0
+    return ((word, factor * weight) for word, weight in held)
+
+
+def deny(tokens: Tokens) -> Tokens:
+    """Halve the weights of a negation and of the three words after it."""
+    left = 0
+    for word, weight in tokens:
+        left = 4 if word in NEGATIONS else max(0, left - 1)
+        yield word, weight * (0.5 if left else 1.0)
+
+
+def report(tokens: Tokens) -> Tokens:
+    """Lower the weights from a verb of reported speech on."""
+    heard = False
+    for word, weight in tokens:
+        heard = heard or word in REPORTS
+        yield word, weight * (0.7 if heard else 1.0)
+
+
+def clause_weight(clause: list[str], insults: dict[str, float]) -> float:
+    """The total weight that the composed transducers write for the words of a clause."""
+    start = insult(((word, 0.0) for word in clause), insults)
+    return sum(weight for _, weight in reduce(lambda tokens, step: step(tokens), (threat, aim, deny, report), start))
 
 
 def _automaton(insults: dict[str, float]) -> ahocorasick.Automaton:
@@ -82,15 +115,42 @@ def text_evidence(text: str | None, insults: dict[str, float], found: ahocorasic
         start = last - size + 1
         if start <= done or (start and text[start - 1].isalpha()) or (not begins and text[last + 1 : last + 2].isalpha()):
             continue
-        low = max(done + 1, start - CLAUSE_CHARS)
+        low = done + 1
         for x in CLAUSE_END.finditer(text, low, start):
             low = x.end()
-        end = CLAUSE_END.search(text, last + 1, last + CLAUSE_CHARS)
-        done = end.start() if end else min(len(text), last + CLAUSE_CHARS)
+        end = CLAUSE_END.search(text, last + 1)
+        done = end.start() if end else len(text)
         total += clause_weight(WORD.findall(text, low, done), insults)
     return total
 
 
+def one_of_each_text(texts: DataFrame) -> DataFrame:
+    """Leave out near copies among ``texts`` (doc_id, text): of each group, mostly one stays, that with the smallest ``doc_id``.
+
+    Texts are compared by pairs of smallest hashes of their three-word runs.  Two texts
+    share one of the four pairs with a chance of 99.9% if nine tenths of their runs
+    are the same, and of 4% if a tenth is.
+    """
+    salts = np.random.default_rng(7).integers(1, 2**63, 8, dtype=np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = np.full((batch.num_rows, len(salts)), np.iinfo(np.uint64).max)
+            for block in words.blocks(batch.column("text"), words.ALNUM):
+                hashes, row = words.shingles(block, 3, whole_if_short=True)
+                for i, salt in enumerate(salts):
+                    np.minimum.at(least[:, i], row + block.lo, words.mix(hashes ^ salt))
+            keys = words.mix(least[:, ::2] * np.uint64(3) + least[:, 1::2])
+            column = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * keys.shape[1], pa.int32()), pa.array(words.signed(keys.ravel())))
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "_keys"])
+
+    left = texts.mapInArrow(run, StructType([*texts.schema, StructField("_keys", ArrayType(LongType()))]))
+    for i in range(len(salts) // 2):
+        first = F.min_by(F.struct(*left.columns), F.struct("doc_id", "text")).alias("row")
+        left = left.groupBy(F.col("_keys")[i]).agg(first).select("row.*")
+    return left.drop("_keys")
+
+
 def fit_grammar(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 4000, most_candidates: int = 20_000) -> Grammar:
     """Learn insults from at most about ``per_label`` toxic and as many clean documents.
 
@@ -101,20 +161,14 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, usable: Column, per_label: i
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = materialize(bounded_sample(known, "toxic", F.col("doc_id"), per_label), "toxic-labels")  # small by its bound
-    sample = materialize(
-        docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-        # Copies of one text, even edited ones, mostly keep its first or its last words.
-        .dropDuplicates(["text"]).withColumns({"head": F.left("text", F.lit(80)), "tail": F.right("text", F.lit(80))})
-        .dropDuplicates(["head"]).dropDuplicates(["tail"]).select("text", "toxic").repartition(8),
-        "toxic-sample",
-    )
+    known_texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    sample = materialize(one_of_each_text(known_texts).select("text", "toxic").repartition(8), "toxic-sample")
 
     def features(only: set[str] | None):
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for text in frame["text"]:
-                    own = _features(text)
-                    yield pd.DataFrame({"feature": sorted(own if only is None else own & only)})
+                own = (_features(text) for text in frame["text"])
+                yield pd.DataFrame({"feature": [f for x in own for f in sorted(x if only is None else x & only)]}, dtype="object")
 
         return run
 

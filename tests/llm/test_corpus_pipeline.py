@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small tables.  All texts are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -26,3 +28,28 @@ def test_one_row_stays_of_each_group(spark):
     got = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     want = [(1, text("a")), (2, text("b")), (None, text("c")), (4, None), (4, None)]
     assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
+
+
+def test_stages_keep_columns_that_bear_their_own_names(spark, tmp_path):
+    names = ("row_key", "n_lines", "n_words", "n_hit", "items", "evidence", "toxicity", "row_id", "copies_before")
+    passage = " ".join(f"item{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    bad = lambda i: "you grobnik " if i % 3 == 0 else ""
+    rows = [(i, f"{bad(i)}text{i} with{i} words{i} of{i} its{i} own{i}", "a") for i in range(60)] + [(90, passage, "a"), (91, None, "a"), (92, "", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic")).where("doc_id < 45").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns + (["copies"] if name.startswith("mixing") else [])
+        found = got.collect()
+        assert all(r[n] == f"{n}{r.doc_id}" for r in found for n in names)
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
+        kept[name] = {r.doc_id for r in found}
+    everything = {r[0] for r in rows}
+    assert kept["toxicity"] == everything - set(range(0, 60, 3))
+    assert kept["benchmark decontamination"] == everything - {90}
+    assert kept["n-gram Jaccard join"] == everything and kept["line dedup"] == everything
+    result = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert result == everything - set(range(0, 60, 3)) - {90, 91, 92}

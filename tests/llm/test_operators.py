@@ -4,6 +4,7 @@ All texts, pages and labels are made up for the tests.
 """
 
 import hashlib
+import random
 import re
 import textwrap
 
@@ -15,7 +16,7 @@ from opinio.llm.host_quality import judge_documents
 from opinio.llm.language_spans import fit_languages, label_languages
 from opinio.llm.licenses import scan_licenses
 from opinio.llm.mixing import mix_sources, source_targets
-from opinio.llm.toxicity import fit_grammar, score_toxicity
+from opinio.llm.toxicity import clause_weight, fit_grammar, one_of_each_text, score_toxicity
 from opinio.llm.url_reputation import judge_urls
 from opinio.llm.warc import mark_revisits, read_archives, write_archives
 from opinio.session import new_work_dir
@@ -145,3 +146,26 @@ def test_toxicity_learns_insults(spark, odd):
     assert got.where("doc_id % 4 = 0 and doc_id >= 8 and toxicity < 0.5 or doc_id % 4 <> 0 and toxicity >= 0.5").isEmpty()
     empty = fit_grammar(docs, labels.limit(0), F.lit(True))
     assert empty.insults == {} and score_toxicity(odd, empty).where("toxicity >= 0.5").isEmpty()
+
+
+def test_toxicity_learns_behind_a_shared_header_and_from_texts_without_words(spark):
+    header = "menu home about contact imprint cookies " * 4
+    rng = random.Random(4)
+    body = lambda: " ".join(f"w{rng.randrange(3000)}" for _ in range(80))
+    docs = spark.createDataFrame([(i, header + body() + (" you grobnik" if i % 4 == 0 else "") + " " + header) for i in range(120)] + [(200 + i, t) for i, t in enumerate(["", "a", "?!"] * 9)], "doc_id long, text string")
+    labels = docs.select("doc_id", ((F.col("doc_id") % 4 == 0) & (F.col("doc_id") < 200)).cast("int").alias("toxic"))
+    assert any("grobnik".startswith(w.rstrip("*")) for w in fit_grammar(docs, labels, F.lit(True)).insults)
+
+
+def test_near_copies_of_a_text_teach_once(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(200)) for _ in range(20)]
+    rows = [(i * 10 + k, t.replace(t.split()[k * 9], "new")) for i, t in enumerate(texts) for k in range(6)]
+    left = {r.doc_id for r in one_of_each_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i // 10 for i in left} == set(range(20)) and len(left) < 26
+
+
+def test_clause_transducers():
+    insults = {"grobnik": 1.0}
+    weigh = lambda text: clause_weight(text.split(), insults)
+    assert [weigh(t) for t in ["a grobnik", "you grobnik", "you are not a grobnik", "he said you grobnik", "i will kill all of you"]] == pytest.approx([1, 1.5, 0.75, 1.05, 1.5])
