@@ -155,10 +155,14 @@ def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each two neighbouring words of a line."""
+    """Hashes of each two neighbouring words of a line, each once."""
     for batch in batches:
         for block in words.blocks(batch.column(1), words.SPACED):
             pair, row = words.shingles(block, 2)
+            order = np.lexsort((pair, row))
+            pair, row = pair[order], row[order]
+            once = np.r_[True, (pair[1:] != pair[:-1]) | (row[1:] != row[:-1])][: len(pair)]
+            pair, row = pair[once], row[once]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + block.lo)), pa.array(words.signed(pair))], ["line", "pair"])
 
 
@@ -195,9 +199,10 @@ _FOLD = bytes(b + 32 if ord("A") <= b <= ord("Z") else b for b in range(256))
 
 def _one_edit_pairs(texts: DataFrame) -> DataFrame:
     """Lines (line, first, content) that seem one edit away from an earlier one: line, other."""
-    variants = texts.select("line", "content").mapInArrow(_neighbourhood, "variant long, place int, line long").distinct()
-    met = variants.groupBy("variant").agg(F.count("*").alias("found")).where("found > 1").select("variant")
-    variants = materialize(variants.join(met, "variant").join(texts.select("line", "first"), "line"), "near-variants")
+    variants = texts.select("line", "content").mapInArrow(_neighbourhood, "variant long, place int, line long").where("variant is not null").repartition("variant")
+    ends = variants.groupBy("variant").agg(F.min("line").alias("one"), F.max("line").alias("other"), F.min("place").alias("least"))
+    met = variants.join(ends.where("one < other and least >= -1").select("variant"), "variant")
+    variants = materialize(met.join(texts.select("line", "first"), "line"), "near-variants")
     # A changed word is the one left out of both lines at the same place; an added one is left out of one line only.
     entry = F.min(F.struct("first", "line"))
     changed = variants.where("place >= 0").groupBy("variant", "place").agg(entry.alias("early"))
@@ -233,11 +238,14 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, least_near: int) -> DataFram
     content = texts.select("line", "content")
 
     def near(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(content, "line").join(content.toDF("other", "earlier"), "other")
+        # Stored first, so that a few pairs don't shuffle all lines.
+        pairs = materialize(pairs, "near-pairs")
+        heads = content.toDF("other", "earlier").join(pairs.select("other").distinct(), "other", "left_semi")
+        both = pairs.join(content, "line").join(heads, "other")
         return both.where(_is_near("content", "earlier")).select("line").distinct()
 
     def pairs_of(lines: DataFrame) -> DataFrame:
-        return lines.select("line", "content").mapInArrow(_word_pairs, "line long, pair long").distinct()
+        return lines.select("line", "content").mapInArrow(_word_pairs, "line long, pair long")
 
     # An edit changes two pairs of neighbouring words at most, so a line with more pairs of its own is like no other.
     long = texts.where("long")
@@ -256,14 +264,14 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, least_near: int) -> DataFram
         near(_one_edit_pairs(texts.where("short")).union(heads.where(earlier).select(*pair).distinct())), "near-found"
     )
     # A near line has one of any so many pairs; those in the fewest lines lead to the fewest others.
-    rest = alike.join(found, "line", "left_anti")
-    pairs = pairs_of(alike)
-    counted = pairs_of(rest).join(pairs.groupBy("pair").agg(F.count("*").alias("found")), "pair").join(rest.select("line", "first", "n_words"), "line")
+    rest = materialize(alike.join(found, "line", "left_anti"), "near-rest")
+    wanted = materialize(pairs_of(rest), "near-rest-pairs")
+    pairs = materialize(pairs_of(alike).join(wanted.select("pair").distinct(), "pair", "left_semi"), "near-word-pairs")
+    counted = wanted.join(pairs.groupBy("pair").agg(F.count("*").alias("found")), "pair").join(rest.select("line", "first", "n_words"), "line")
     rarest = Window.partitionBy("line").orderBy("found", "pair")
-    leads = materialize(counted.withColumn("place", F.row_number().over(rarest)).where((F.col("place") <= changed + 1) & (F.col("found") > 1)), "near-leads")
-    others = pairs.join(leads.select("pair").distinct(), "pair", "left_semi").join(alike.select("line", "first", "n_words"), "line")
-    more = leads.join(others.select("pair", F.struct("first", "line", "n_words").alias("early")), "pair").where(earlier).select(*pair).distinct()
-    return found.union(near(more))
+    leads = counted.withColumn("place", F.row_number().over(rarest)).where((F.col("place") <= changed + 1) & (F.col("found") > 1))
+    others = pairs.join(alike.select("line", "first", "n_words"), "line").select("pair", F.struct("first", "line", "n_words").alias("early"))
+    return found.union(near(leads.join(others, "pair").where(earlier).select(*pair).distinct()))
 
 
 def dedup_lines(docs: DataFrame, least_words: int = 1, least_near: int = 10) -> DataFrame:
