@@ -1,8 +1,8 @@
 """Find license notices: fixed phrases, and text blocks that hold most of a notice.
 
-Notices and blocks are sets of words.  Blocks are the lines of a text and, for
-notices that are broken across lines, overlapping runs of its words, each twice as
-long as the longest notice.  A block matches a notice when it
+Notices and blocks are sets of words.  Blocks are overlapping runs of a text's words,
+across line breaks, each long enough to hold the longest notice wherever it starts.
+A block matches a notice when a run of about the notice's length
 holds a given share of the notice's words.  Words are ordered by how many
 documents hold them; a block that matches must hold one of the notice's rarest
 words, its prefix, so only such blocks are joined and then checked for length,
@@ -11,6 +11,8 @@ position and exact overlap.  All work is DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from opinio.llm.beta import fold_ascii
@@ -32,6 +34,9 @@ NOTICES = (
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
 
+#: A notice may be spread over this many times its own length in words.
+SPREAD = 1.25
+
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -69,27 +74,27 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, percent: int = 90) -> DataFr
     ``base_labels`` and ``labels``, and ``score``: the largest share of a notice's words
     that one block holds, 1 for a phrase, 0 without a label.  A NULL or empty text
     has no words and no label.  Rows that repeat a ``doc_id`` are judged one by one.
+    An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    longest = max((len(text.split()) for _, text in notices), default=1)
-    notices = [(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(notices)]
-    known = F.array(*(F.lit(w) for w in sorted({w for *_, ws in notices for w in ws})))
+    # Words that a notice may be spread over; a short notice may hold one foreign word.
+    notices = [(i, label, sorted(set(text.split())), math.ceil(SPREAD * len(text.split()))) for i, (label, text) in enumerate(notices)]
+    longest = max((spread for *_, spread in notices), default=1)
+    known = F.array(*(F.lit(w) for w in sorted({w for _, _, ws, _ in notices for w in ws})))
     plain = docs.select("doc_id", "text", plain_words(F.col("text")).alias("plain"))
     held = plain.select(F.explode(F.array_intersect(F.split("plain", " "), known)).alias("word"))
     found = dict(held.groupBy("word").count().collect())  # no more rows than words in the notices
     table, rare = [], set()
-    for i, label, own in notices:
+    for i, label, own, spread in notices:
         own.sort(key=lambda w: (found.get(w, 0), w))
         needed = -(-percent * len(own) // 100)
-        table += [(w, i, label, own, needed, place) for place, w in enumerate(own[: len(own) - needed + 1])]
+        table += [(w, i, label, own, needed, place, spread) for place, w in enumerate(own[: len(own) - needed + 1])]
         rare |= set(own[: len(own) - needed + 1])
     prefix = F.array(*map(F.lit, sorted(rare)))
-    lines = F.transform(F.split("text", "\n"), lambda x: F.split(plain_words(x), " "))
-    # Each run of words as long as the longest notice lies within one of these blocks.  One line needs none.
+    # Each run of words as long as the widest notice lies within one of these blocks.
     every = F.split(F.trim("plain"), " ")
     runs = F.transform(F.sequence(F.lit(1), F.size(every), F.lit(longest)), lambda i: F.slice(every, i, 2 * longest))
-    runs = F.when(F.contains("text", F.lit("\n")), runs).otherwise(F.array().cast("array<array<string>>"))
-    blocks = F.transform(F.filter(F.concat(lines, runs), lambda x: F.arrays_overlap(x, prefix)), F.array_distinct)
+    blocks = F.filter(runs, lambda x: F.arrays_overlap(x, prefix))
     some = F.rlike("plain", F.lit(" (?:" + "|".join(sorted(rare)) + ") "))
     base = materialize(
         plain.select(
@@ -98,14 +103,17 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, percent: int = 90) -> DataFr
         ),
         "license-blocks",
     )
-    wanted = spark.createDataFrame(table, "word string, notice int, label string, own array<string>, needed int, place int")
+    wanted = spark.createDataFrame(table, "word string, notice int, label string, own array<string>, needed int, place int, spread int")
     candidates = base.select("row_id", F.explode("blocks").alias("block")).withColumn("word", F.explode(F.array_intersect("block", prefix)))
-    shared = F.size(F.array_intersect("block", "own"))
+    # The largest overlap of the notice with a run of the block that is no longer than the notice may be spread.
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("block") - F.col("spread") + 1))
+    shared = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("block", i, F.col("spread")), F.col("own")))))
     matched = (
         candidates.join(F.broadcast(wanted), "word")
         # The block must be long enough, and so must the notice from this word on.
-        .where("size(block) >= needed and size(own) - place >= needed").where(shared >= F.col("needed"))
-        .groupBy("row_id").agg(F.collect_set("label").alias("_found"), F.max(shared / F.size("own")).alias("_share"))
+        .where("size(block) >= needed and size(own) - place >= needed")
+        .where("size(array_intersect(block, own)) >= needed").withColumn("shared", shared).where("shared >= needed")
+        .groupBy("row_id").agg(F.collect_set("label").alias("_found"), F.max(F.col("shared") / F.size("own")).alias("_share"))
     )
     labels = F.sort_array(F.array_union("base_labels", F.coalesce("_found", F.array().cast("array<string>"))))
     score = F.when(F.size("base_labels") > 0, F.lit(1.0)).otherwise(F.coalesce("_share", F.lit(0.0)))

@@ -169,3 +169,19 @@ def test_clause_transducers():
     insults = {"grobnik": 1.0}
     weigh = lambda text: clause_weight(text.split(), insults)
     assert [weigh(t) for t in ["a grobnik", "you grobnik", "you are not a grobnik", "he said you grobnik", "i will kill all of you"]] == pytest.approx([1, 1.5, 0.75, 1.05, 1.5])
+
+
+def test_scattered_words_are_no_license_notice(spark):
+    film = "The film was released last year under a contract that the studio calls its license to print money said an MIT student"
+    rows = [(1, film), (2, " ".join(["word"] * 500) + " released under our MIT license"), (3, "released\n# under the new MIT license")]
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [], 2: [], 3: ["mit"]}
+
+
+def test_small_documents_make_up_for_a_large_one(spark):
+    """A source with one very large document still gives the words that it should."""
+    sizes = [("a", 900), *[("a", n) for n in range(1, 60)], *[("b", 100)] * 50, *[(None, 70)] * 40]
+    rows = [(i, "w " * n, source) for i, (source, n) in enumerate(sizes)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in mixed.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.min("size").alias("least")).collect():
+        assert abs(r.taken - r.target) <= max(r.least, 0.02 * r.target)
