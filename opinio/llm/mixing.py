@@ -7,6 +7,8 @@ whole number of copies.  The words of the pair stay the same and so do the
 expected copies of each document.  What a pair leaves unfinished meets the next
 document, so a group of any size leaves at most one document undecided.  The
 undecided ones meet in larger groups, level by level, up to one per source.
+That one is rounded to the nearer number of copies, and small documents of its
+source change theirs to make up for the words gained or lost.
 """
 
 from __future__ import annotations
@@ -79,12 +81,37 @@ def _settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(*held, False)], columns=[*held._fields, "decided"])
 
 
+def _make_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Give documents of one source, largest first, a copy less or more until its words are nearest to the plan."""
+    over, chosen = float(rows["over"].iloc[0]), []
+    for row in rows.sort_values(["size", "draw"], ascending=False).itertuples(index=False):
+        if 0 < row.size <= abs(over):
+            over -= row.size if over > 0 else -row.size
+            chosen.append((row.row_id, 1.0 - row.part))
+    return pd.DataFrame(chosen, columns=["row_id", "changed"])
+
+
+def _finish(settled: DataFrame, last: DataFrame) -> DataFrame:
+    """Round the one undecided document of each source, and make up for its words with decided ones.
+
+    Only documents marked ``spare`` may change, about ``FAN_IN`` per source at most.
+    """
+    last = last.withColumn("rounded", (F.col("part") >= 0.5).cast("double"))
+    over = last.select(F.col("group").alias("_group"), (F.col("size") * (F.col("rounded") - F.col("part"))).alias("over"))
+    spare = settled.where("spare").join(over, F.col("group") == F.col("_group"))
+    useful = spare.where(F.col("size") <= F.abs("over")).where((F.col("part") == 1) == (F.col("over") > 0))
+    changed = useful.groupBy("group").applyInPandas(_make_up, "row_id long, changed double")
+    decided = settled.join(changed, "row_id", "left").select("row_id", F.coalesce("changed", "part").alias("part"))
+    return decided.union(last.select("row_id", "rounded"))
+
+
 def _round_parts(rows: DataFrame, n_groups: int, seed: int) -> DataFrame:
     """Round ``part`` of every row to 0 or 1, level by level: row_id, part.
 
-    ``rows`` has ``row_id, draw`` (a hash of the document), ``source, size, part``.
+    ``rows`` has ``row_id, draw`` (a hash of the document), ``source, size, part``
+    and ``spare``, whether the document may change to make up for the last one.
     """
-    schema = "row_id long, draw long, size double, part double, luck double, `group` string, decided boolean"
+    schema = "row_id long, draw long, size double, part double, spare boolean, luck double, `group` string, decided boolean"
     in_source = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     rows = rows.withColumn("group", F.concat(F.pmod("draw", F.lit(n_groups)).cast("string"), F.lit(" "), in_source))
     settled, level = None, 0
@@ -92,17 +119,18 @@ def _round_parts(rows: DataFrame, n_groups: int, seed: int) -> DataFrame:
         luck = F.pmod(F.xxhash64("draw", F.lit(seed), F.lit(level)), F.lit(1 << 30)) / F.lit(float(1 << 30))
         step = materialize(
             # Largest first: what stays undecided is then a small document.
-            rows.select("row_id", "draw", "size", "part", luck.alias("luck"), "group")
+            rows.select("row_id", "draw", "size", "part", "spare", luck.alias("luck"), "group")
             .repartition("group").sortWithinPartitions("group", F.desc("size"), "draw")
             .mapInPandas(_settle, schema),
             "mix-level",
         )
-        done = step.where("decided").select("row_id", "part")
+        # In the last level, a source has one group, numbered 0.
+        own = F.concat(F.lit("0 "), F.split("group", " ", 2)[1]).alias("group")
+        done = step.where("decided").select("row_id", "draw", "size", "part", "spare", own)
         settled = done if settled is None else settled.union(done)
         rows, level = step.where("not decided"), level + 1
         if n_groups == 1:
-            last = F.col("part") >= 0.5  # one document per source: the nearer number of copies
-            return settled.union(rows.select("row_id", last.cast("double")))
+            return _finish(settled, rows)
         n_groups = -(-n_groups // FAN_IN)
         name = F.split("group", " ", 2)
         rows = rows.withColumn("group", F.concat((name[0].cast("long") % n_groups).cast("string"), F.lit(" "), name[1]))
@@ -114,7 +142,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     Returns one row per input row: ``row_id`` (as in ``docs``, where it must be
     unique, else the row's name in this run), ``doc_id, source, size`` (words), ``source_size, target`` and ``copies``, the times the
     mix takes the document.  The words taken from a source differ from its
-    target by less than one document.  A NULL text has size 0 and no copies; a
+    target by less than one document, and by one of its smallest where it has many.  A NULL text has size 0 and no copies; a
     NULL source is a source of its own.  Choices depend on ``doc_id``, the sizes
     and ``seed`` alone, so reruns agree.  An empty table gives an empty result.
     """
@@ -125,17 +153,23 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     )
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     largest = totals.agg(F.max("n_docs")).first()[0] or 0
+    groups = F.ceil(F.col("n_docs") / FAN_IN).alias("_groups")
     targets = source_targets(totals.drop("n_docs"), weights, most).withColumnRenamed("source", "_source")
+    targets = targets.join(totals.select(F.col("source").alias("_own"), groups), F.col("_source").eqNullSafe(F.col("_own"))).drop("_own")
     ratio = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     planned = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
         .withColumn("whole", F.floor(ratio + _EDGE)).withColumn("part", ratio - F.col("whole"))
     )
+    draw = F.xxhash64("doc_id", "size")
     rounded = _round_parts(
-        planned.where(F.col("part") > _EDGE).select("row_id", F.xxhash64("doc_id", "size").alias("draw"), "source", F.col("size").cast("double"), "part"),
+        planned.where(F.col("part") > _EDGE).select(
+            "row_id", draw.alias("draw"), "source", F.col("size").cast("double"), "part",
+            (F.pmod(F.xxhash64(draw), F.col("_groups")) == 0).alias("spare"),
+        ),
         max(1, -(-largest // FAN_IN)), seed,
     )
-    return planned.drop("part").join(rounded, "row_id", "left").select(
+    return planned.drop("part", "_groups").join(rounded, "row_id", "left").select(
         "row_id", "doc_id", "source", "size", "source_size", "target",
         (F.col("whole") + F.coalesce("part", F.lit(0.0))).cast("long").alias("copies"),
     )
