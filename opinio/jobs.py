@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opinio import schemas
 from opinio.operators import (
-    approx, benchmarks, enrich, language, merge, quality, replies, reports, sentiment, themes, updates, validation,
+    approx, benchmarks, enrich, erasure, history, labels, language, merchants, merge, quality, replies, reports, sentiment, surges,
+    themes, updates, validation,
 )
 from opinio.plans import audit, enrichment, ingest, refresh
 from opinio.plans.store import ReviewStore
 from opinio.plans.versions import StoredTable
 from opinio.session import materialize, new_work_dir, store_table, use_utc
-from opinio.sources import leads as leads_source, pages, tables
+from opinio.sources import leads as leads_source, pages, refetch, tables
 from opinio.sources.tables import load, read_reviews, write_reviews
 from opinio.streaming import incremental, runtime
 
@@ -388,8 +389,49 @@ def enrichment_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def repair_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the reviews with repaired labels, between two stored audits of label values; return the stored rows."""
+    work, given = new_work_dir(spark, "labels"), _reviews(spark, tables_dir)
+    store_table(quality.label_audit(given), f"{work}/audit_before")
+    write_reviews(labels.repair_labels(given), f"{work}/reviews")
+    repaired = read_reviews(spark, f"{work}/reviews").select(*schemas.REVIEW_COLUMNS)
+    store_table(quality.label_audit(repaired), f"{work}/audit_after")
+    return repaired
+
+
+def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every version of each review seen so far."""
+    return materialize(history.review_history(_reviews(spark, tables_dir), load(spark, tables_dir, "review_staging")), "history")
+
+
+def erase_reviewers(spark: SparkSession, tables_dir: str, requests: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store all tables that name reviewers without the people in ``requests``; report what each request removed.
+
+    ``requests`` has ``domain`` and ``reviewer_name``.  The tables go to ``folder``, which must be new,
+    with ``unreadable_pages``: pages that may still hold names, as their data can't be read.
+    """
+    use_utc(spark)
+    folder = folder or new_work_dir(spark, "erasure")
+    given = {name: load(spark, tables_dir, name) for name in [*erasure.NAMED, erasure.PAGES]}
+    requests = materialize(erasure.clean_requests(requests), "erasure-requests")
+    report = materialize(erasure.erasure_report(given, requests), "erasure-report")
+    for name, left in erasure.erase(given, requests).items():
+        store_table(left, tables.table_path(folder, name))
+    store_table(erasure.unreadable_pages(given[erasure.PAGES]), tables.table_path(folder, "unreadable_pages"))
+    return report
+
+
+def complaint_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return surges.complaint_surges(_reviews(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- leads
 
+def consolidate_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one row per merchant as a table ``leads`` of a new folder, where reports can read it."""
+    return store_table(merchants.consolidate_leads(_leads(spark, tables_dir)), tables.table_path(new_work_dir(spark, "merchants"), "leads"))
+
+
 def parse_lead_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every uploaded file; store per-file outcomes (empty uploads, bad integers)."""
     files = load(spark, tables_dir, "lead_files")
@@ -456,6 +498,10 @@ def pages_to_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.merchant_overview(store.read(), _leads(spark, tables_dir))
 
 
+def pages_to_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refetch.pages_to_refetch(_raw_pages(spark, tables_dir))
+
+
 def company_reply_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Append the replies of fetched pages to the reply table kept in ``folder``; return those that were new.
 

@@ -42,19 +42,23 @@ def payload_text(html) -> F.Column:
     return F.when((tag > 0) & (start > 1) & (end > 0), body).otherwise(F.lit(""))
 
 
+def page_payload() -> F.Column:
+    """The page-data JSON text of a fetched page, NULL for 404 or no element."""
+    return F.when(F.col("status_code") != 404, F.nullif(payload_text("html"), F.lit("")))
+
+
 def extract_payload(raw_pages: DataFrame) -> DataFrame:
     """Add ``payload``: the page-data JSON text, NULL for 404 or no element."""
-    body = F.nullif(payload_text("html"), F.lit(""))
     return raw_pages.select(
         "crawl_id", "domain", "page_number", "status_code", "fetched_at",
-        F.when(F.col("status_code") != 404, body).alias("payload"),
+        page_payload().alias("payload"),
     )
 
 
 def latest_fetches(raw_pages: DataFrame) -> DataFrame:
-    """One row per (crawl_id, page_number): the latest fetch, ties by html."""
+    """One row per (crawl_id, page_number): the latest fetch, ties by html, then status."""
     w = Window.partitionBy("crawl_id", "page_number").orderBy(
-        F.col("fetched_at").desc(), F.col("html").asc_nulls_first()
+        F.col("fetched_at").desc(), F.col("html").asc_nulls_first(), "status_code"
     )
     return raw_pages.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
@@ -228,7 +232,7 @@ KEPT_PAGES_CTE = f"""
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY crawl_id, page_number
-                                 ORDER BY fetched_at DESC, html ASC NULLS FIRST) AS rn
+                                 ORDER BY fetched_at DESC, html ASC NULLS FIRST, status_code) AS rn
     FROM raw_pages) WHERE rn = 1
 ), with_payload AS (
   SELECT crawl_id, domain, page_number, fetched_at, {_PAYLOAD_SQL} AS payload FROM latest
