@@ -48,6 +48,24 @@ def empty_to_null(c) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
+# Up to a number outside strings, and the number.
+_JSON_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def quote_numbers(json_text) -> Column:
+    """JSON text with its numbers as marked strings, which JSON functions leave as written.
+
+    Spark's JSON functions turn ``1e2`` into ``100.0`` and ``1.50`` into ``1.5``.
+    ``unquote_numbers`` takes the marks out of what they return.
+    """
+    return F.regexp_replace(_col(json_text), _JSON_NUMBER, r'$1"\\u0001$2"')
+
+
+def unquote_numbers(value) -> Column:
+    """A value read from ``quote_numbers``, or its JSON text, with plain numbers."""
+    return F.regexp_replace(_col(value), r'^\x01|"\\u0001([^"]*)"', "$1")
+
+
 # DuckDB form of strip_ws for reference SQL: trim with the same code points.
 WHITESPACE_SQL = "||".join(f"chr({ord(c)})" for c in WHITESPACE)
 

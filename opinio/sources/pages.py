@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from opinio.functions.text import quote_numbers, unquote_numbers
 from opinio.session import allow_repeated_fields, materialize
 
 
@@ -141,11 +142,11 @@ def page_review_texts(payload) -> F.Column:
     """The raw JSON texts of the review array of a payload, NULL when absent.
 
     The parser stops after the first value, so the payload is read inside an
-    array, which text after its object breaks.
+    array, which text after its object breaks.  Numbers keep their written form.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    page = F.get(F.from_json(F.concat(F.lit("["), p, F.lit("]")), f"array<{PAGE_SCHEMA}>"), F.lit(0))
-    return F.when(p.rlike(r"\}[ \t\r\n]*\z"), page["props"]["pageProps"]["reviews"])
+    page = F.get(F.from_json(F.concat(F.lit("["), quote_numbers(p), F.lit("]")), f"array<{PAGE_SCHEMA}>"), F.lit(0))
+    return F.when(p.rlike(r"\}[ \t\r\n]*\z"), F.transform(page["props"]["pageProps"]["reviews"], unquote_numbers))
 
 
 def _element_json(text, value) -> F.Column:
@@ -173,8 +174,8 @@ def review_fields(review_json, parsed=None) -> dict[str, F.Column]:
     rating_json = (
         F.when(rating.isNull() | F.is_variant_null(rating), F.lit(None).cast("string"))
         .when(kind.isin("STRING", "BIGINT", "BOOLEAN"), F.to_json(rating))
-        # Fractions keep their written form (5.0), which VARIANT normalises.
-        .otherwise(F.get_json_object(e, "$.rating"))
+        # Fractions keep their written form (5.0, 5e0), which VARIANT normalises.
+        .otherwise(unquote_numbers(F.get_json_object(quote_numbers(e), "$.rating")))
     )
     reply = F.try_variant_get(v, "$.reply", "variant")
     return {

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from conftest import rows_of, same_bag, sql_rows
+from opinio.operators import enrich
 from opinio import jobs
 from opinio.operators import validation
 from opinio.sources import pages
@@ -35,3 +36,19 @@ def test_rejected_reviews_match_sql(spark, tables_dir):
     got = norm(rows_of(jobs.rejected_page_reviews(spark, tables_dir)))
     want = norm(sql_rows(tables_dir, validation.REJECTED_PAGE_REVIEWS_SQL))
     assert same_bag(got, want)
+
+
+def test_numbers_keep_their_written_form(spark):
+    """Made-up ratings and labels in unusual notation come out as they were written."""
+    texts = ["5e0", "1.50", "-2", '"5e0"', "5", "5.0"]
+    reviews = ", ".join(f'{{"rating": {t}, "title": "say \\"1.50\\" 1e2", "n": [1e2]}}' for t in texts)
+    payload = f'{{"v": 1, "props": {{"pageProps": {{"reviews": [{reviews}]}}}}}}'
+    page = spark.createDataFrame([(1, "a", 1, None, payload)], "crawl_id long, domain string, page_number int, fetched_at timestamp, payload string")
+    got = pages.explode_page_reviews(page).orderBy("position").collect()
+    assert [r.rating_json for r in got] == texts
+    assert {r.title for r in got} == {'say "1.50" 1e2'} and all('"n":[1e2]' in r.review_json for r in got)
+
+    reply = '[{"sentiment": 1e2, "category": 1.50, "pain_point": {"a": [5.0, "2.0"]}, "insight": "1e2"}, 1e2]'
+    replies = spark.createDataFrame([(1, None, reply)], "batch_id long, replied_at timestamp, response string")
+    labels = enrich.parse_replies(replies).orderBy("element").collect()
+    assert tuple(labels[0])[3:] == ("1e2", "1.50", '{"a":[5.0,"2.0"]}', "1e2")
