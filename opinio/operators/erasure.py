@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
@@ -55,9 +54,10 @@ def without_reviews(html: str, positions) -> str:
     return f"{html[:start]}[{','.join(kept)}{html[i:]}"
 
 
-@F.pandas_udf(StringType())
-def _cut(html: pd.Series, positions: pd.Series) -> pd.Series:
-    return pd.Series([without_reviews(h, set(p)) for h, p in zip(html, positions)], dtype=object)
+# Without Arrow, Python gets a hundred pages at a time instead of thousands, so that it needs little memory.
+@F.udf(StringType(), useArrow=False)
+def _cut(html: str, positions: list[int]) -> str:
+    return without_reviews(html, set(positions))
 
 
 def _page_data() -> Column:

@@ -122,3 +122,10 @@ def test_erased_people_are_gone_and_others_stay(spark, small_dir, tmp_path):
     assert load(spark, first, "raw_pages").count() == load(spark, small_dir, "raw_pages").count()
     again = jobs.erase_reviewers(spark, first, wanted, second).collect()
     assert not any(r[t] for r in again for t in [*erasure.NAMED, erasure.PAGES])
+
+
+def test_python_gets_few_pages_at_once(spark, small_dir):
+    tables = {name: load(spark, small_dir, name) for name in [*erasure.NAMED, erasure.PAGES]}
+    wanted = spark.createDataFrame([("a.example", "Ann")], "domain string, reviewer_name string")
+    plan = erasure.erase(tables, wanted)[erasure.PAGES]._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
