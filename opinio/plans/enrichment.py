@@ -18,6 +18,8 @@ from opinio.operators import enrich
 from opinio.session import store_table
 from opinio.sources.tables import read_reviews, write_reviews
 
+PROMPTS_AT_ONCE = 100
+
 
 @dataclass
 class Prepared:
@@ -37,8 +39,17 @@ def prepare(reviews: DataFrame, work_dir: str, instructions: str = enrich.INSTRU
 def call_model(prompts: DataFrame, model: Callable[[str], str], work_dir: str,
                partitions: int | None = None,
                min_interval_s: float = 0.0) -> DataFrame:
-    """Call the model once per prompt and store the raw replies."""
-    return store_table(enrich.run_model(prompts, model, partitions, min_interval_s), f"{work_dir}/replies")
+    """Call the model once per prompt and store the raw replies.
+
+    Python gets ``PROMPTS_AT_ONCE`` prompts at a time, so that its memory doesn't grow with their number.
+    """
+    conf, rows = prompts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(rows)
+    conf.set(rows, PROMPTS_AT_ONCE)
+    try:
+        return store_table(enrich.run_model(prompts, model, partitions, min_interval_s), f"{work_dir}/replies")
+    finally:
+        conf.set(rows, before)
 
 
 def apply(reviews: DataFrame, batches: DataFrame, replies: DataFrame, work_dir: str) -> DataFrame:

@@ -123,3 +123,17 @@ def test_a_second_refresh_goes_on_from_the_stored_tables(spark, small_dir, tmp_p
     jobs.merchant_refresh(spark, small_dir, str(tmp_path)).collect()
     assert reviews.read().count() == n
     assert lead_table.read().count() - n_leads == n_leads - unread
+
+
+def test_python_gets_few_prompts_at_once(spark, tmp_path, monkeypatch):
+    def sizes(prompts, *_):
+        count = lambda batches: (b[["batch_id"]].assign(response=str(len(b))) for b in batches)
+        return prompts.select("batch_id").mapInPandas(count, "batch_id long, response string")
+
+    monkeypatch.setattr(enrich, "run_model", sizes)
+    prompts = spark.range(0, 1000, 1, 1).select(F.col("id").alias("batch_id"), F.lit("text").alias("prompt"))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    replies = enrichment.call_model(prompts, None, str(tmp_path))
+    assert {r.response for r in replies.collect()} == {str(enrichment.PROMPTS_AT_ONCE)} and replies.count() == 1000
+    assert spark.conf.get(setting) == before
